@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -70,12 +71,18 @@ def write_partitioned_refresh(df: DataFrame, table: str, partition_col: str) ->
          .write.mode("overwrite").partitionBy(partition_col).format("parquet").saveAsTable(table))
 
 
+def _has_files(spark: SparkSession, path: str) -> bool:
+    """True when a folder exists and holds at least one file."""
+    try:
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        return listing.select("path").limit(1).count() > 0
+    except AnalysisException:
+        return False
+
+
 def _register_existing_folder(spark: SparkSession, table: str, path: str, partition_col: str) -> bool:
     """Re-attach a table folder left by an earlier session; True when one existed."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
+    if not _has_files(spark, path):
         return False
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     spark.catalog.recoverPartitions(table)
@@ -154,8 +161,7 @@ def drop_partitions_append(df: DataFrame, table: str, partition_col: str,
         (_spread(df, partition_col).write.mode("append").partitionBy(partition_col)
          .format("parquet").saveAsTable(table))
         return
-    db, name = table.split(".", 1) if "." in table else (None, table)
-    info = spark.catalog.getTable(name, db) if db else spark.catalog.getTable(name)
+    info = spark.catalog.getTable(table)
     if info.tableType != "MANAGED":
         raise ValueError(f"{table} is {info.tableType}; dropped partitions would keep their files")
     batch: list[str] = []
