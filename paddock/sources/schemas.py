@@ -57,6 +57,22 @@ class DatasetSpec:
     def ddl(self) -> str:
         return RAW_DDL[self.name]
 
+    @property
+    def names(self) -> list[str]:
+        """Column names in delivered order (read from the DDL text, no session needed)."""
+        names, depth, field = [], 0, ""
+        for ch in self.ddl + ",":
+            if ch == "<":
+                depth += 1
+            elif ch == ">":
+                depth -= 1
+            if ch == "," and depth == 0:
+                names.append(field.strip().split(" ")[0])
+                field = ""
+            else:
+                field += ch
+        return names
+
     @property
     def schema(self) -> T.StructType:
         return T.StructType.fromDDL(self.ddl)
