@@ -58,6 +58,19 @@ def _spread(df: DataFrame, partition_col: str | None) -> DataFrame:
     return df.hint("rebalance", partition_col)
 
 
+# Smallest write task adaptive execution may coalesce to.  Writes laid out by
+# race create one file per race, so many small tasks writing files in parallel
+# beat one task writing them all; large inputs are unaffected.
+WRITE_MIN_PARTITION_SIZE = "256k"
+
+
+@contextmanager
+def partitioned_write(spark: SparkSession):
+    """Settings for a write laid out in many partition folders."""
+    with session_conf(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", WRITE_MIN_PARTITION_SIZE):
+        yield
+
+
 def write_full_refresh(df: DataFrame, table: str) -> None:
     """Replace a managed Parquet table whole."""
     df.write.mode("overwrite").format("parquet").saveAsTable(table)
@@ -66,7 +79,7 @@ def write_full_refresh(df: DataFrame, table: str) -> None:
 def write_partitioned_refresh(df: DataFrame, table: str, partition_col: str) -> None:
     """Replace a managed Parquet table whole, laid out in folders by one column."""
     spark = df.sparkSession
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"):
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"), partitioned_write(spark):
         (_spread(move_column_last(df, partition_col), partition_col)
          .write.mode("overwrite").partitionBy(partition_col).format("parquet").saveAsTable(table))
 
@@ -105,14 +118,15 @@ def overwrite_partitions(df: DataFrame, table: str, partition_col: str,
     if not exists and table_path is not None:
         exists = _register_existing_folder(spark, table, table_path, partition_col)
     if not exists:
-        (_spread(df, partition_col).write.mode("overwrite").partitionBy(partition_col)
-         .format("parquet").saveAsTable(table))
+        with partitioned_write(spark):
+            (_spread(df, partition_col).write.mode("overwrite").partitionBy(partition_col)
+             .format("parquet").saveAsTable(table))
         return
     target_cols = spark.table(table).columns
     missing = set(target_cols) ^ set(df.columns)
     if missing:
         raise ValueError(f"columns differ from {table}: {sorted(missing)}")
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"), partitioned_write(spark):
         _spread(df.select(*target_cols), partition_col).write.insertInto(table, overwrite=True)
 
 
@@ -136,7 +150,8 @@ def write_parquet_path(df: DataFrame, path: str, partition_col: str | None = Non
         w = w.partitionBy(partition_col)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
-    w.save(path)
+    with partitioned_write(df.sparkSession):
+        w.save(path)
 
 
 def _partition_literal(value) -> str:
@@ -158,8 +173,9 @@ def drop_partitions_append(df: DataFrame, table: str, partition_col: str,
     spark = df.sparkSession
     df = move_column_last(df, partition_col)
     if not spark.catalog.tableExists(table):
-        (_spread(df, partition_col).write.mode("append").partitionBy(partition_col)
-         .format("parquet").saveAsTable(table))
+        with partitioned_write(spark):
+            (_spread(df, partition_col).write.mode("append").partitionBy(partition_col)
+             .format("parquet").saveAsTable(table))
         return
     info = spark.catalog.getTable(table)
     if info.tableType != "MANAGED":
@@ -173,7 +189,8 @@ def drop_partitions_append(df: DataFrame, table: str, partition_col: str,
     if batch:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(batch)}")
     target_cols = spark.table(table).columns
-    _spread(df.select(*target_cols), partition_col).write.mode("append").insertInto(table)
+    with partitioned_write(spark):
+        _spread(df.select(*target_cols), partition_col).write.mode("append").insertInto(table)
 
 
 __all__ = [
