@@ -169,3 +169,67 @@ SELECT year AS race_year, count(*) AS races,
            cos(radians(plat)) * cos(radians(lat)) * pow(sin(radians(lng - plng) / 2), 2)))) END) AS travel_km
 FROM r GROUP BY year
 """
+
+
+def standings_after_each_round(data: Racing) -> DataFrame:
+    """Running season points and standing of each driver after every round they raced.
+
+    A driver's total only changes in rounds they race, so each driver's season
+    is a series of intervals [round raced, next round raced) with a constant
+    total.  Expanding those intervals over the season's rounds gives, for every
+    round, the totals of all drivers active so far; these are counted per
+    (season, round, total), and a driver's standing is one plus the drivers
+    with a higher total in that round.  The work grows with active drivers x
+    rounds per season.  Rows without a round number have no place in the
+    order and are left out.
+    """
+    races = data.races().where(F.col("round").isNotNull()).select(
+        F.col("raceId").alias("_race"), F.col("year").alias("race_year"), "round")
+    rows = data.clean_results().join(races, F.col("raceId") == F.col("_race"), "inner")
+    per_round = rows.groupBy("race_year", "round", F.col("driverId").alias("driver_id")).agg(
+        F.sum(F.coalesce(F.col("points"), F.lit(0.0))).cast("double").alias("_pts"))
+    season_driver = Window.partitionBy("race_year", "driver_id").orderBy("round")
+    running = per_round.select(
+        "race_year", "round", "driver_id",
+        F.sum("_pts").over(season_driver.rowsBetween(Window.unboundedPreceding, 0)).alias("cumulative_points"),
+        F.lead("round").over(season_driver).alias("_next"))
+    last = per_round.groupBy(F.col("race_year").alias("_season")).agg(F.max("round").alias("_last"))
+    spans = running.join(last, F.col("race_year").eqNullSafe(F.col("_season")), "inner")
+    until = F.coalesce(F.col("_next") - 1, F.col("_last"))
+    active = spans.select("race_year", F.explode(F.sequence(F.col("round"), until)).alias("_k"),
+                          "cumulative_points")
+    counts = active.groupBy("race_year", "_k", "cumulative_points").agg(F.count(F.lit(1)).alias("_n"))
+    higher = Window.partitionBy("race_year", "_k").orderBy(F.col("cumulative_points").desc()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    ranks = counts.select(F.col("race_year").alias("_s"), "_k", F.col("cumulative_points").alias("_v"),
+                          (F.coalesce(F.sum("_n").over(higher), F.lit(0)) + 1).cast("int").alias("standing"))
+    out = running.join(ranks, F.col("race_year").eqNullSafe(F.col("_s")) & (F.col("round") == F.col("_k"))
+                       & (F.col("cumulative_points") == F.col("_v")), "inner")
+    return out.select("race_year", "round", "driver_id", "cumulative_points", "standing")
+
+
+def run_standings_after_each_round(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running points and standing of each driver after every round they raced."""
+    return standings_after_each_round(Racing.landed(spark, tables_dir))
+
+
+# Reference SQL: running season standings after each round.
+STANDINGS_AFTER_EACH_ROUND_SQL = _BASE + """
+, rp AS (
+  SELECT ra.year AS race_year, ra.round, r.driverId AS driver_id, CAST(sum(coalesce(r.points, 0)) AS DOUBLE) AS pts
+  FROM clean_results r JOIN races_cur ra ON r.raceId = ra.raceId WHERE ra.round IS NOT NULL GROUP BY ALL
+), q AS (
+  SELECT race_year, round, driver_id,
+         sum(pts) OVER (PARTITION BY race_year, driver_id ORDER BY round) AS cumulative_points
+  FROM rp
+), rounds AS (SELECT DISTINCT race_year, round FROM rp),
+state AS (
+  SELECT rd.race_year, rd.round AS k, q.driver_id, arg_max(q.cumulative_points, q.round) AS v
+  FROM rounds rd JOIN q ON rd.race_year IS NOT DISTINCT FROM q.race_year AND q.round <= rd.round
+  GROUP BY ALL
+)
+SELECT q.race_year, q.round, q.driver_id, q.cumulative_points,
+       CAST(1 + (SELECT count(*) FROM state s WHERE s.race_year IS NOT DISTINCT FROM q.race_year
+                 AND s.k = q.round AND s.v > q.cumulative_points) AS INTEGER) AS standing
+FROM q
+"""

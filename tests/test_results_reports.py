@@ -21,6 +21,7 @@ CASES = [
     (seasons.run_points_rollup, seasons.POINTS_ROLLUP_SQL),
     (seasons.run_points_by_decade_pivot, seasons.POINTS_BY_DECADE_PIVOT_SQL),
     (seasons.run_season_travel_distance, seasons.SEASON_TRAVEL_DISTANCE_SQL),
+    (seasons.run_standings_after_each_round, seasons.STANDINGS_AFTER_EACH_ROUND_SQL),
 ]
 
 
