@@ -68,8 +68,8 @@ def scan_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def read_spec_file(spark: SparkSession, spec: DatasetSpec, path: str, mode: str = "PERMISSIVE") -> DataFrame:
-    """Read one delivered file or folder of a dataset with its declared schema."""
+def read_spec_file(spark: SparkSession, spec: DatasetSpec, path, mode: str = "PERMISSIVE") -> DataFrame:
+    """Read delivered files or folders (one path or a list) of a dataset with its declared schema."""
     if spec.file_format == "csv":
         if spec.options.get("header") == "true":
             return scan_csv_header(spark, path, spec.schema, mode)
@@ -121,10 +121,18 @@ class FolderSource:
         return read_spec_file(self.spark, SPECS[name], self.path(name, file_date), mode)
 
     def dataset(self, name: str) -> DataFrame:
-        """Every dated folder of a dataset, each row tagged with its folder's date."""
+        """Every dated folder that delivered a dataset, each row tagged with its folder's date."""
         spec = SPECS[name]
-        glob = f"{self.root}/*/{spec.file_name}"
-        df = read_spec_file(self.spark, spec, glob)
-        folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2 if spec.file_name.endswith(
-            (".csv", ".json")) else -3)
-        return df.withColumn("file_date", folder)
+        paths = [self.path(name, d) for d in self.delivered_dates(name)]
+        if not paths:
+            return self.spark.createDataFrame([], spec.landed_schema)
+        df = read_spec_file(self.spark, spec, paths)
+        date = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
+        return df.withColumn("file_date", date)
+
+    def delivered_dates(self, name: str) -> list[str]:
+        """Dates of the delivery folders holding a dataset (a file listing, not a data scan)."""
+        pattern = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/" + SPECS[name].file_name.replace(".", r"\.") + r"(/|$)"
+        listing = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.root)
+                   .select(F.regexp_extract("path", pattern, 1).alias("d")).distinct())
+        return sorted(r.d for r in listing.collect() if r.d)
