@@ -22,18 +22,20 @@ from pyspark.sql import functions as F
 def latest_snapshot(df: DataFrame, date_col: str = "file_date") -> DataFrame:
     """Rows of the greatest delivery date.
 
-    The greatest date is a scalar subquery (one row), so the filter needs no
-    join and no shuffle of the dimension.
+    The greatest date is a global aggregate, exactly one row, so broadcasting
+    it is always safe and the dimension is filtered without a shuffle.  (A
+    scalar subquery would do the same, but its per-reference identity keeps
+    adaptive execution from reusing stages shared by several uses of the view.)
     """
-    latest = df.select(F.max(date_col)).scalar()
-    return df.where(F.col(date_col) == latest)
+    latest = df.agg(F.max(date_col).alias("_latest_date"))
+    return df.join(F.broadcast(latest), F.col(date_col) == F.col("_latest_date"), "left_semi")
 
 
 def current_by_race(df: DataFrame, race_col: str = "raceId", date_col: str = "file_date") -> DataFrame:
     """For each race, the rows of the latest delivery carrying it; repeats kept.
 
-    NULL race ids behave as one race.  The per-race latest date is a partial +
-    final aggregate (map-side combine), and the rows are kept by a left semi-join
+    NULL race ids behave as one race.  The per-race latest date is a partial
+    and final aggregate (combined map-side), and the rows are kept by a left semi-join
     on (race, date).  A race that holds a large share of rows is split by
     adaptive execution's skew-join handling, and a small per-race table is
     turned into a broadcast at run time.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import full_name
-from paddock.operators.current import latest_per_key
+from paddock.operators.current import latest_per_key, latest_snapshot
 from paddock.operators.ranking import sort_report
 from paddock.plans.current_sql import CURRENT_RESULTS_SQL, LATEST_DIMENSIONS_SQL, with_ctes
 from paddock.plans.inputs import Racing
@@ -175,11 +175,11 @@ def driver_history(data: Racing) -> DataFrame:
     changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.lag(c).over(by_driver)) for c in attrs])
     starts = (rows.withColumn("_first", F.row_number().over(by_driver) == 1).withColumn("_changed", changed)
               .where(F.col("_first") | F.col("_changed")))
-    last_date = df.select(F.max("file_date")).scalar()
-    last_seen = rows.groupBy(F.col("driverId").alias("_id")).agg(F.max("file_date").alias("_last_seen"))
+    in_last = latest_snapshot(data.raw("drivers")).select(F.col("driverId").alias("_id"),
+                                                           F.lit(True).alias("_in_last")).distinct()
     versions = starts.withColumn("valid_to", F.lead("file_date").over(by_driver))
-    out = versions.join(last_seen, F.col("driverId") == F.col("_id"), "inner")
-    is_current = F.col("valid_to").isNull() & (F.col("_last_seen") == last_date)
+    out = versions.join(in_last, F.col("driverId") == F.col("_id"), "left")
+    is_current = F.col("valid_to").isNull() & F.col("_in_last").isNotNull()
     return out.select(F.col("driverId").alias("driver_id"), F.col("file_date").alias("valid_from"), "valid_to",
                       is_current.alias("is_current"), F.col("driverRef").alias("driver_ref"), "number", "code",
                       F.col("_name").alias("name"), "dob", "nationality")

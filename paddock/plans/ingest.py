@@ -216,8 +216,8 @@ def register_raw_tables(spark: SparkSession, tables_dir: str, store: Store, file
     for name in DATASETS:
         files = store.table("raw", f"{name}_files")
         view = store.table("raw", name)
-        spark.sql(f"DROP VIEW IF EXISTS {view}")
-        spark.sql(f"DROP TABLE IF EXISTS {files}")
+        _drop_registration(spark, view)
+        _drop_registration(spark, files)
         spark.sql(f"CREATE TABLE {files} ({SPECS[name].ddl}, file_date STRING) USING parquet "
                   f"LOCATION '{source.path(name)}'")
         cols = ", ".join(f"`{c}`" for c in SPECS[name].schema.names)
@@ -227,6 +227,36 @@ def register_raw_tables(spark: SparkSession, tables_dir: str, store: Store, file
     return reduce(DataFrame.unionByName, counts)
 
 
+def _drop_registration(spark: SparkSession, name: str) -> None:
+    """Drop an earlier registration of ``name``, whether it is a view or a table."""
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
+def register_folder_delivery(spark: SparkSession, root: str, store: Store, file_date: str) -> DataFrame:
+    """Register one dated delivery folder's files as external CSV and JSON tables in the raw database.
+
+    Each table is declared with the dataset's schema over its file or folder
+    (headed CSV, headerless CSV folder, JSON lines, multi-line JSON); nothing is
+    copied.  Earlier registrations of the same names are dropped first.
+    """
+    from paddock.sources.raw import FolderSource
+    store.create(spark, ["raw"])
+    folder = FolderSource(spark, root)
+    counts = []
+    for name in DATASETS:
+        spec = SPECS[name]
+        table = store.table("raw", name)
+        _drop_registration(spark, table)
+        options = {"path": folder.path(name, file_date), **spec.options}
+        opts = ", ".join(f"{k} '{v}'" for k, v in options.items())
+        spark.sql(f"CREATE TABLE {table} ({spec.ddl}) USING {spec.file_format} OPTIONS ({opts})")
+        counts.append(spark.table(table).agg(F.count(F.lit(1)).alias("row_count"))
+                      .select(F.lit(name).alias("table_name"), "row_count"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def ingest_results_path_mode(source, path: str, file_date: str,
                              data_source: str = DEFAULT_DATA_SOURCE) -> None:
     """Load one results delivery into a race-partitioned Parquet folder with no catalog entry."""

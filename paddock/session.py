@@ -48,7 +48,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``SparkContext`` checkpoints go to the shared folder."""
+    """The folder ``DataFrame.checkpoint`` writes to: the context's, else one in the shared folder."""
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
     folder = shared_folder(spark) + "/checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return folder

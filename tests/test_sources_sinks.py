@@ -146,3 +146,16 @@ def test_dimension_load_is_repeatable(spark, tiny):
     assert _rows(again) == a
     later = ingest.ingest_dataset(source, store, "drivers", "2024-06-03")
     assert later.select("file_date").distinct().collect()[0][0] == "2024-06-03"
+
+
+def test_folder_delivery_registers_external_tables(spark, tiny):
+    root = _scratch()
+    landed = LandedSource(spark, tiny)
+    date = ingest.latest_delivery(landed, "lap_times")
+    write_delivery_folder(spark, tiny, root, date)
+    store = Store.fresh(spark)
+    counts = {r.table_name: r.row_count for r in ingest.register_folder_delivery(spark, root, store, date).collect()}
+    for name in SPECS:
+        assert counts[name] == landed.delivery(name, date).count(), name
+    again = {r.table_name: r.row_count for r in ingest.register_folder_delivery(spark, root, store, date).collect()}
+    assert again == counts
