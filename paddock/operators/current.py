@@ -24,7 +24,7 @@ def latest_snapshot(df: DataFrame, date_col: str = "file_date") -> DataFrame:
 
     The greatest date is a global aggregate, exactly one row, so broadcasting
     it is always safe and the dimension is filtered without a shuffle.  (A
-    scalar subquery would do the same, but its per-reference identity keeps
+    scalar subquery would do the same, but its per-use identity keeps
     adaptive execution from reusing stages shared by several uses of the view.)
     """
     latest = df.agg(F.max(date_col).alias("_latest_date"))

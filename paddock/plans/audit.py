@@ -234,7 +234,7 @@ def run_driver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _BASE = with_ctes(LATEST_DIMENSIONS_SQL, CURRENT_RESULTS_SQL)
 
-# Reference SQL: current result rows per race.
+# Check SQL: current result rows per race.
 ROWS_PER_RACE_SQL = _BASE + """
 SELECT raceId AS race_id, count(*) AS row_count FROM cur_results GROUP BY raceId
 """
@@ -248,16 +248,16 @@ def _manifest_part(name: str) -> str:
 FROM {name} t GROUP BY file_date"""
 
 
-# Reference SQL: rows, distinct rows and races per delivery and dataset.
+# Check SQL: rows, distinct rows and races per delivery and dataset.
 BATCH_MANIFEST_SQL = "\nUNION ALL\n".join(_manifest_part(n) for n in DATASETS)
 
-# Reference SQL: deliveries with repeated identical rows.
+# Check SQL: deliveries with repeated identical rows.
 DUPLICATE_ROWS_REPORT_SQL = f"""
 SELECT table_name, file_date, row_count AS rows, row_count - distinct_rows AS extra_rows
 FROM ({BATCH_MANIFEST_SQL}) WHERE row_count - distinct_rows > 0
 """
 
-# Reference SQL: current results with a missing parent.
+# Check SQL: current results with a missing parent.
 ORPHAN_RESULTS_SQL = _BASE + """
 , j AS (
   SELECT r.resultId, r.raceId, ra.raceId AS has_race, d.driverId AS has_driver, t.constructorId AS has_team,
@@ -276,7 +276,7 @@ SELECT DISTINCT resultId AS result_id, raceId AS race_id, parent FROM (
 )
 """
 
-# Reference SQL: lap times delivered over several deliveries.
+# Check SQL: lap times delivered over several deliveries.
 LATE_LAP_ROWS_SQL = """
 WITH per AS (SELECT raceId, file_date, count(*) AS n FROM lap_times WHERE raceId IS NOT NULL GROUP BY ALL),
 first AS (SELECT raceId, min(file_date) AS fd FROM per GROUP BY raceId)
@@ -301,10 +301,10 @@ FROM (SELECT file_date, lag(file_date) OVER (ORDER BY file_date) AS prev
       FROM (SELECT DISTINCT file_date FROM {name})) d WHERE d.prev IS NOT NULL"""
 
 
-# Reference SQL: snapshot-to-snapshot changes per dimension.
+# Check SQL: snapshot-to-snapshot changes per dimension.
 DIMENSION_CHANGES_SQL = "\nUNION ALL\n".join(_changes_sql(n) for n in DIMENSIONS)
 
-# Reference SQL: row-level merge of results by id.
+# Check SQL: row-level merge of results by id.
 UPSERT_RESULTS_BY_ID_SQL = """
 WITH m AS (SELECT resultId, max(file_date) AS fd FROM results GROUP BY resultId)
 SELECT DISTINCT r.resultId AS result_id, driverId AS driver_id, constructorId AS constructor_id, number, grid,
@@ -314,7 +314,7 @@ SELECT DISTINCT r.resultId AS result_id, driverId AS driver_id, constructorId AS
 FROM results r JOIN m ON r.resultId = m.resultId AND r.file_date = m.fd
 """
 
-# Reference SQL: versioned driver history.
+# Check SQL: versioned driver history.
 DRIVER_HISTORY_SQL = """
 WITH d AS (
   SELECT driverId, file_date, driverRef, number, code, name.forename AS forename, name.surname AS surname,

@@ -172,7 +172,7 @@ def run_circuit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _BASE = with_ctes(LATEST_DIMENSIONS_SQL, CURRENT_RESULTS_SQL)
 
-# Reference SQL: career totals per driver over clean results.
+# Check SQL: career totals per driver over clean results.
 DRIVER_CAREER_SUMMARY_SQL = _BASE + """
 SELECT r.driverId AS driver_id, count(DISTINCT r.raceId) AS starts,
        count(CASE WHEN r.position = 1 THEN 1 END) AS wins,
@@ -184,7 +184,7 @@ FROM clean_results r LEFT JOIN races_cur ra ON r.raceId = ra.raceId
 GROUP BY r.driverId
 """
 
-# Reference SQL: first win (earliest date, then smallest race id) and age in days.
+# Check SQL: first win (earliest date, then smallest race id) and age in days.
 DRIVER_AGE_AT_FIRST_WIN_SQL = _BASE + """
 , wins AS (
   SELECT r.driverId, r.raceId, try_strptime(ra.date, '%Y-%m-%d')::DATE AS d
@@ -198,7 +198,7 @@ SELECT f.driverId AS driver_id, f.race_id AS first_win_race_id, f.d AS first_win
 FROM firsts f LEFT JOIN drivers_cur dr ON f.driverId = dr.driverId
 """
 
-# Reference SQL: winners of each race with details.
+# Check SQL: winners of each race with details.
 RACE_WINNERS_SQL = _BASE + """
 , w AS (SELECT raceId, driverId, min(constructorId) AS constructorId FROM clean_results WHERE position = 1
         GROUP BY raceId, driverId)
@@ -210,7 +210,7 @@ LEFT JOIN drivers_cur d ON w.driverId = d.driverId
 LEFT JOIN constructors_cur t ON w.constructorId = t.constructorId
 """
 
-# Reference SQL: wins per season and nationality.
+# Check SQL: wins per season and nationality.
 NATIONALITY_WINS_SQL = _BASE + """
 SELECT ra.year AS race_year, d.nationality, count(*) AS wins
 FROM clean_results r JOIN races_cur ra ON r.raceId = ra.raceId
@@ -219,7 +219,7 @@ WHERE r.position = 1
 GROUP BY ra.year, d.nationality
 """
 
-# Reference SQL: team-mate head-to-head per season.
+# Check SQL: team-mate head-to-head per season.
 TEAMMATE_HEAD_TO_HEAD_SQL = _BASE + """
 , best AS (
   SELECT ra.year AS race_year, r.raceId, r.constructorId, r.driverId, min(r.positionOrder) AS finish
@@ -233,7 +233,7 @@ FROM best a JOIN best b ON a.raceId = b.raceId AND a.constructorId = b.construct
 GROUP BY a.race_year, a.constructorId, a.driverId, b.driverId
 """
 
-# Reference SQL: grid-to-finish gain per driver and season.
+# Check SQL: grid-to-finish gain per driver and season.
 GRID_TO_FINISH_GAIN_SQL = _BASE + """
 SELECT ra.year AS race_year, r.driverId AS driver_id, count(*) AS starts,
        avg(r.grid - r.positionOrder) AS avg_gain, max(r.grid - r.positionOrder) AS best_gain
@@ -242,7 +242,7 @@ WHERE r.grid <> 0 AND r.grid IS NOT NULL AND r.positionOrder IS NOT NULL
 GROUP BY ra.year, r.driverId
 """
 
-# Reference SQL: unclassified share per team and season.
+# Check SQL: unclassified share per team and season.
 DNF_RATE_BY_TEAM_SQL = _BASE + """
 SELECT ra.year AS race_year, r.constructorId AS constructor_id, count(*) AS entries,
        count(CASE WHEN r.position IS NULL THEN 1 END) AS not_classified,
@@ -251,7 +251,7 @@ FROM clean_results r JOIN races_cur ra ON r.raceId = ra.raceId
 GROUP BY ra.year, r.constructorId
 """
 
-# Reference SQL: per-venue history.
+# Check SQL: per-venue history.
 CIRCUIT_HISTORY_SQL = _BASE + """
 , held AS (SELECT circuitId, count(*) AS races, min(year) AS first_year, max(year) AS last_year
            FROM races_cur GROUP BY circuitId),

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the current views, used to check the jobs.
+"""Check SQL (DuckDB dialect) for the current views, used by the tests to check the jobs.
 
 The views ``circuits``, ``races``, ``constructors``, ``drivers``, ``results``,
 ``pit_stops``, ``lap_times`` and ``qualifying`` are the raw tables, every

@@ -63,7 +63,7 @@ def run_driver_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return driver_pagerank(Racing.landed(spark, tables_dir))
 
 
-# Reference SQL: weighted finishing-order edges, for checking the PageRank input.
+# Check SQL: weighted finishing-order edges, for checking the PageRank input.
 FINISHING_ORDER_EDGES_SQL = """
 WITH m AS (SELECT raceId, max(file_date) AS fd FROM results GROUP BY raceId),
 r AS (SELECT DISTINCT x.* FROM results x JOIN m ON x.raceId IS NOT DISTINCT FROM m.raceId AND x.file_date = m.fd

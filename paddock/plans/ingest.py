@@ -186,12 +186,13 @@ def rows_per_delivery(source) -> DataFrame:
 def strict_batch_validation(source, file_date: str) -> DataFrame:
     """Declared-key check of one delivery: rows checked and rows with a NULL declared key per dataset.
 
-    Every column is read (a checksum over all fields), so a strict reader
-    fails here on malformed values, before anything is written.
+    Text files are read in FAILFAST mode and every column is read (a checksum
+    over all fields), so a malformed value fails here, before anything is
+    written.
     """
     parts = []
     for name in DATASETS:
-        df = source.delivery(name, file_date)
+        df = source.delivery(name, file_date, mode="FAILFAST")
         keys = STRICT_KEYS[name]
         bad = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]) if keys else F.lit(False)
         parts.append(df.agg(F.count(F.lit(1)).alias("checked_rows"),
@@ -199,7 +200,7 @@ def strict_batch_validation(source, file_date: str) -> DataFrame:
                             F.sum(F.hash(*df.columns).cast("long")).alias("_checksum"))
                      .select(F.lit(name).alias("table_name"), "checked_rows", "bad_rows"))
     report = reduce(DataFrame.unionByName, parts)
-    # Eight rows: one verdict for the whole delivery.
+    # Eight rows: one pass or fail answer for the whole delivery.
     return report.withColumn("passed", F.sum("bad_rows").over(Window.partitionBy()) == 0)
 
 

@@ -13,7 +13,6 @@ out the merged views the reports are defined on:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from paddock.operators.current import clean_by_race, current_by_race, latest_per_key, latest_snapshot
 from paddock.sources.raw import LandedSource
@@ -56,7 +55,3 @@ class Racing:
 
     def clean_stops(self) -> DataFrame:
         return latest_per_key(self.raw("pit_stops"), ["raceId", "driverId", "stop"])
-
-    def race_years(self) -> DataFrame:
-        """(raceId, race_year) of the latest races snapshot, ids unique."""
-        return self.races().select("raceId", F.col("year").alias("race_year"))

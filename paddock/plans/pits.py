@@ -84,14 +84,14 @@ def run_qualifying_vs_race(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _STOPS = with_ctes(CLEAN_STOPS_SQL)
 
-# Reference SQL: stops per driver and race.
+# Check SQL: stops per driver and race.
 PIT_STOP_SUMMARY_SQL = _STOPS + """
 SELECT raceId AS race_id, driverId AS driver_id, count(*) AS stops, CAST(sum(milliseconds) AS BIGINT) AS total_ms,
        min(milliseconds) AS fastest_ms
 FROM clean_stops GROUP BY raceId, driverId
 """
 
-# Reference SQL: teams ranked by median stop time.
+# Check SQL: teams ranked by median stop time.
 PIT_STOP_TEAM_RANKING_SQL = with_ctes(LATEST_DIMENSIONS_SQL, CURRENT_RESULTS_SQL, CLEAN_STOPS_SQL) + """
 , team AS (SELECT raceId, driverId, min(constructorId) AS constructor_id FROM clean_results GROUP BY ALL),
 m AS (
@@ -110,7 +110,7 @@ _PARSE = """CASE WHEN regexp_full_match({c}, '[0-9]+:[0-5][0-9]\\.[0-9]{{3}}')
          + CAST(split_part(split_part({c}, ':', 2), '.', 1) AS INTEGER) * 1000
          + CAST(split_part({c}, '.', 2) AS INTEGER) END"""
 
-# Reference SQL: parsed qualifying times and gap to pole.
+# Check SQL: parsed qualifying times and gap to pole.
 QUALIFYING_TIMES_SQL = f"""
 WITH t AS (
   SELECT qualifyId AS qualify_id, raceId AS race_id, driverId AS driver_id, position,
@@ -120,7 +120,7 @@ WITH t AS (
 SELECT *, best_ms - min(best_ms) OVER (PARTITION BY race_id) AS gap_ms FROM b
 """
 
-# Reference SQL: qualifying against race finish.
+# Check SQL: qualifying against race finish.
 QUALIFYING_VS_RACE_SQL = with_ctes(LATEST_DIMENSIONS_SQL, CURRENT_RESULTS_SQL) + """
 SELECT ra.year AS race_year, r.driverId AS driver_id, count(DISTINCT r.raceId) AS races,
        avg(q.position) AS avg_qualifying, avg(r.positionOrder) AS avg_finish

@@ -115,7 +115,7 @@ _ROWS = """
 , rows AS (SELECT ra.year AS race_year, r.* FROM clean_results r JOIN races_cur ra ON r.raceId = ra.raceId)
 """
 
-# Reference SQL: modern-scale season standings.
+# Check SQL: modern-scale season standings.
 STANDINGS_UNDER_MODERN_POINTS_SQL = _BASE + _ROWS + """
 , t AS (
   SELECT race_year, driverId AS driver_id,
@@ -127,7 +127,7 @@ STANDINGS_UNDER_MODERN_POINTS_SQL = _BASE + _ROWS + """
 SELECT *, CAST(rank() OVER (PARTITION BY race_year ORDER BY points DESC, wins DESC) AS INTEGER) AS rank FROM t
 """
 
-# Reference SQL: team share of season points.
+# Check SQL: team share of season points.
 CONSTRUCTOR_POINTS_SHARE_SQL = _BASE + _ROWS + """
 , t AS (SELECT race_year, constructorId AS constructor_id, CAST(sum(coalesce(points, 0)) AS DOUBLE) AS points
         FROM rows GROUP BY race_year, constructorId),
@@ -136,7 +136,7 @@ SELECT t.race_year, t.constructor_id, t.points, CASE WHEN s.total <> 0 THEN t.po
 FROM t JOIN s ON t.race_year IS NOT DISTINCT FROM s.race_year
 """
 
-# Reference SQL: points roll-up with subtotals.
+# Check SQL: points roll-up with subtotals.
 POINTS_ROLLUP_SQL = _BASE + _ROWS + """
 SELECT CAST(CASE grouping(race_year, constructorId, driverId) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END
             AS INTEGER) AS grouping_level,
@@ -145,7 +145,7 @@ SELECT CAST(CASE grouping(race_year, constructorId, driverId) WHEN 0 THEN 0 WHEN
 FROM rows GROUP BY ROLLUP (race_year, constructorId, driverId)
 """
 
-# Reference SQL: team points per decade.
+# Check SQL: team points per decade.
 POINTS_BY_DECADE_PIVOT_SQL = _BASE + _ROWS + """
 SELECT constructorId AS constructor_id,
 """ + ",\n".join(
@@ -154,7 +154,7 @@ SELECT constructorId AS constructor_id,
 FROM rows GROUP BY constructorId
 """
 
-# Reference SQL: season travel distance.
+# Check SQL: season travel distance.
 SEASON_TRAVEL_DISTANCE_SQL = with_ctes(LATEST_DIMENSIONS_SQL) + """
 , r AS (
   SELECT ra.year, c.lat, c.lng,
@@ -213,7 +213,7 @@ def run_standings_after_each_round(spark: SparkSession, tables_dir: str) -> Data
     return standings_after_each_round(Racing.landed(spark, tables_dir))
 
 
-# Reference SQL: running season standings after each round.
+# Check SQL: running season standings after each round.
 STANDINGS_AFTER_EACH_ROUND_SQL = _BASE + """
 , rp AS (
   SELECT ra.year AS race_year, ra.round, r.driverId AS driver_id, CAST(sum(coalesce(r.points, 0)) AS DOUBLE) AS pts
@@ -233,3 +233,63 @@ SELECT q.race_year, q.round, q.driver_id, q.cumulative_points,
                  AND s.k = q.round AND s.v > q.cumulative_points) AS INTEGER) AS standing
 FROM q
 """
+
+
+def championship_margin(data: Racing) -> DataFrame:
+    """How close each title was: the leading season total, how many drivers share it, the next-best
+    total and the gap between them (per driver id, NULL points counting 0)."""
+    rows = with_race_year(data.clean_results(), data.races())
+    totals = rows.groupBy("race_year", "driverId").agg(
+        F.sum(F.coalesce(F.col("points"), F.lit(0.0))).cast("double").alias("total"))
+    top = totals.groupBy(F.col("race_year").alias("_season")).agg(F.max("total").alias("leader_points"))
+    joined = totals.join(top, F.col("race_year").eqNullSafe(F.col("_season")), "inner")
+    out = joined.groupBy("race_year", "leader_points").agg(
+        F.count_if(F.col("total") == F.col("leader_points")).alias("leaders"),
+        F.max(F.when(F.col("total") < F.col("leader_points"), F.col("total"))).alias("runner_up_points"))
+    return out.select("race_year", "leaders", "leader_points", "runner_up_points",
+                      (F.col("leader_points") - F.col("runner_up_points")).alias("margin"))
+
+
+def points_scale_by_season(data: Racing) -> DataFrame:
+    """The points most often awarded for each finishing position 1-10 in each season.
+
+    Shows when the scoring scale changed.  Ties between values go to the
+    higher value; ``results`` counts the results that received it.
+    """
+    rows = with_race_year(data.clean_results(), data.races()).where(
+        F.col("position").between(1, 10) & F.col("points").isNotNull())
+    counts = rows.groupBy("race_year", "position", F.col("points").cast("double").alias("points")).agg(
+        F.count(F.lit(1)).alias("results"))
+    best = counts.groupBy("race_year", "position").agg(F.max(F.struct("results", "points")).alias("_b"))
+    return best.select("race_year", "position", F.col("_b.points").alias("points"),
+                       F.col("_b.results").alias("results"))
+
+
+def run_championship_margin(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title margin per season."""
+    return championship_margin(Racing.landed(spark, tables_dir))
+
+
+def run_points_scale_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usual points per finishing position per season."""
+    return points_scale_by_season(Racing.landed(spark, tables_dir))
+
+
+# Check SQL: title margin per season.
+CHAMPIONSHIP_MARGIN_SQL = _BASE + _ROWS + """
+, t AS (SELECT race_year, driverId, CAST(sum(coalesce(points, 0)) AS DOUBLE) AS total FROM rows GROUP BY ALL),
+m AS (SELECT race_year, max(total) AS leader_points FROM t GROUP BY race_year)
+SELECT m.race_year, count(CASE WHEN t.total = m.leader_points THEN 1 END) AS leaders, m.leader_points,
+       max(CASE WHEN t.total < m.leader_points THEN t.total END) AS runner_up_points,
+       m.leader_points - max(CASE WHEN t.total < m.leader_points THEN t.total END) AS margin
+FROM t JOIN m ON t.race_year IS NOT DISTINCT FROM m.race_year
+GROUP BY m.race_year, m.leader_points
+"""
+
+# Check SQL: usual points per finishing position per season.
+POINTS_SCALE_BY_SEASON_SQL = _BASE + _ROWS + """
+, c AS (SELECT race_year, position, CAST(points AS DOUBLE) AS points, count(*) AS results FROM rows
+        WHERE position BETWEEN 1 AND 10 AND points IS NOT NULL GROUP BY ALL)
+SELECT race_year, position, arg_max(points, (results, points)) AS points, max(results) AS results
+FROM c GROUP BY race_year, position
+"""

@@ -54,7 +54,7 @@ def odd() -> str:
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
-    """Run reference SQL over the raw tables of a folder, each registered as a view."""
+    """Run check SQL over the raw tables of a folder, each registered as a view."""
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for name in RAW_TABLES:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from paddock.functions.columns import lap_time_ms, modern_points, round_half_up
+from paddock.functions.columns import case_when, lap_time_ms, modern_points, round_half_up
 from paddock.operators.current import clean_by_race, current_by_race, latest_per_key, latest_snapshot
 from paddock.operators.ranking import rank_within, top_k_with_ties
 from paddock.plans.dominance import dominance, trend
@@ -26,6 +26,13 @@ def test_top_k_keeps_ties(spark):
     assert top_k_with_ties(df, 5).count() == 6
 
 
+def test_case_when_has_no_else_branch(spark):
+    df = spark.createDataFrame([(1,), (2,), (None,)], "position INT")
+    got = [r[0] for r in df.select(case_when(F.col("position") == 1)).collect()]
+    assert got == [True, None, None]
+    assert df.select(F.count(case_when(F.col("position") == 1))).first()[0] == 1
+
+
 def test_half_up_rounding_and_scores(spark):
     row = spark.range(1).select(round_half_up(F.lit(201) / F.lit(200), 2).alias("r"),
                                 lap_time_ms(F.lit("1:30.250")).alias("ms"), lap_time_ms(F.lit("")).alias("empty"),

@@ -1,4 +1,4 @@
-"""The race results, standings and dominance jobs against their reference SQL."""
+"""The race results, standings and dominance jobs against their check SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Career, winner, team-mate and season reports against their reference SQL."""
+"""Career, winner, team-mate and season reports against their check SQL."""
 
 from __future__ import annotations
 
@@ -22,6 +22,8 @@ CASES = [
     (seasons.run_points_by_decade_pivot, seasons.POINTS_BY_DECADE_PIVOT_SQL),
     (seasons.run_season_travel_distance, seasons.SEASON_TRAVEL_DISTANCE_SQL),
     (seasons.run_standings_after_each_round, seasons.STANDINGS_AFTER_EACH_ROUND_SQL),
+    (seasons.run_championship_margin, seasons.CHAMPIONSHIP_MARGIN_SQL),
+    (seasons.run_points_scale_by_season, seasons.POINTS_SCALE_BY_SEASON_SQL),
 ]
 
 

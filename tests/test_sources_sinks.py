@@ -130,7 +130,7 @@ def test_full_refresh_replaces_and_ctas_reruns(spark):
     write_full_refresh(spark.createDataFrame([(1,), (2,)], "circuit_id BIGINT"), table)
     write_full_refresh(spark.createDataFrame([(2,)], "circuit_id BIGINT"), table)
     assert [r[0] for r in spark.table(table).collect()] == [2]
-    temp_view(spark.table(table), "circuits_now")
+    temp_view(raw.scan_table(spark, table), "circuits_now")
     target = store.table("presentation", "copy")
     create_table_as_select(spark, target, "SELECT circuit_id * 10 AS x FROM circuits_now")
     create_table_as_select(spark, target, "SELECT circuit_id * 10 AS x FROM circuits_now")
