@@ -5,15 +5,17 @@ start, grid 0, counts as last), qualifying position, the number of cars, and
 the driver's and team's average finishing order over all earlier seasons.
 The form features are per-season aggregates followed by a window over each
 driver's (or team's) seasons, so no window ever holds more than one entity's
-season list.  The model is Spark MLlib's distributed gradient-boosted trees,
-trained on seasons before ``first_scored_year`` and applied to the later ones.
+season list.  The model is Spark MLlib's linear regression, fitted on seasons
+before ``first_scored_year`` and applied to the later ones; with a handful of
+features it is solved from one distributed pass that sums the normal
+equations, so training cost grows linearly with the rows.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -64,15 +66,15 @@ def finish_features(data: Racing) -> DataFrame:
 
 
 def predict_finish_position(data: Racing, first_scored_year: int = 2023, last_scored_year: int = 2024,
-                            seed: int = 7) -> DataFrame:
+                            reg_param: float = 0.0) -> DataFrame:
     """Train on seasons before ``first_scored_year``; predict every result of the scored seasons."""
     feats = finish_features(data)
     train = feats.where((F.col("race_year") < first_scored_year) & F.col("label").isNotNull())
     score = feats.where(F.col("race_year").between(first_scored_year, last_scored_year))
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="label", predictionCol="predicted_order",
-                     maxIter=40, maxDepth=4, seed=seed)])
+        LinearRegression(featuresCol="features", labelCol="label", predictionCol="predicted_order",
+                         regParam=reg_param)])
     model = pipeline.fit(train)
     return model.transform(score).select("result_id", "race_id", "driver_id",
                                          F.col("predicted_order").cast("double"))
