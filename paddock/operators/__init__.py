@@ -1,0 +1 @@
+"""DataFrame operators shared by the jobs: current-state merges, ranking, iterative graph algorithms."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over delivery streams, with idempotent micro-batch merges."""
