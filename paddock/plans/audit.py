@@ -185,6 +185,42 @@ def driver_history(data: Racing) -> DataFrame:
                       F.col("_name").alias("name"), "dob", "nationality")
 
 
+HISTORY_ATTRS = ("driver_ref", "number", "code", "name", "dob", "nationality")
+
+
+def extend_driver_history(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """Add one later drivers snapshot (raw columns plus ``file_date``) to a driver history.
+
+    Only open versions can change: a driver whose values differ from its open
+    version gets that version closed at the snapshot date and a new version
+    appended; a new driver gets its first version; a driver missing from the
+    snapshot keeps its open version, no longer current.  Closed versions pass
+    through untouched.  Values compare NULL-equal; the name compares as
+    forename-space-surname (the stored form).
+    """
+    snap = snapshot.select(F.col("driverId").alias("driver_id"), F.col("file_date").alias("_snap_date"),
+                           F.col("driverRef").alias("driver_ref"), "number", "code",
+                           full_name("name").alias("name"), "dob", "nationality")
+    closed = history.where(F.col("valid_to").isNotNull())
+    open_rows = history.where(F.col("valid_to").isNull())
+    o = open_rows.select(*[F.col(c).alias(f"_o_{c}") for c in history.columns])
+    both = o.join(snap, F.col("_o_driver_id") == F.col("driver_id"), "full")
+    same = reduce(lambda a, b: a & b, [F.col(f"_o_{c}").eqNullSafe(F.col(c)) for c in HISTORY_ATTRS])
+    in_snap, had_open = F.col("driver_id").isNotNull(), F.col("_o_driver_id").isNotNull()
+    # Open versions: closed at the snapshot date when the values changed, else still open.
+    kept = both.where(had_open).select(
+        F.col("_o_driver_id").alias("driver_id"), F.col("_o_valid_from").alias("valid_from"),
+        F.when(in_snap & ~same, F.col("_snap_date")).alias("valid_to"),
+        (in_snap & same).alias("is_current"),
+        *[F.col(f"_o_{c}").alias(c) for c in HISTORY_ATTRS])
+    appended = both.where(in_snap & (~had_open | ~same)).select(
+        "driver_id", F.col("_snap_date").alias("valid_from"), F.lit(None).cast("string").alias("valid_to"),
+        F.lit(True).alias("is_current"), *HISTORY_ATTRS)
+    closed = closed.select("driver_id", "valid_from", "valid_to", F.lit(False).alias("is_current"),
+                           *HISTORY_ATTRS)
+    return closed.unionByName(kept).unionByName(appended).select(*history.columns)
+
+
 def run_rows_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current result rows per race."""
     return rows_per_race(Racing.landed(spark, tables_dir))

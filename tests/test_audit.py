@@ -44,3 +44,21 @@ def test_upsert_delivery_is_idempotent_and_ordered(spark, tiny):
     audit.upsert_delivery(spark, table, raw.where(F.col("file_date") == dates[-1]))
     expected = duck(tiny, audit.UPSERT_RESULTS_BY_ID_SQL)
     assert_same_rows(spark.table(table), expected)
+
+
+def test_history_extends_by_one_snapshot(spark, odd):
+    data = Racing.landed(spark, odd)
+    drivers = data.raw("drivers")
+    dates = sorted(r.file_date for r in drivers.select("file_date").distinct().collect())
+
+    class Earlier:
+        def __init__(self, keep):
+            self.keep = keep
+
+        def dataset(self, name):
+            return drivers.where(F.col("file_date").isin(self.keep))
+
+    before = audit.driver_history(Racing(Earlier(dates[:-1])))
+    extended = audit.extend_driver_history(before, drivers.where(F.col("file_date") == dates[-1]))
+    full = audit.driver_history(data)
+    assert_same_rows(extended, full.toPandas())
