@@ -136,3 +136,33 @@ def test_merge_rules(spark):
     assert merged == [(1, 2, "d2"), (2, 3, "d1")]
     dims = spark.createDataFrame([(1, "d1"), (2, "d1"), (2, "d2")], "id INT, file_date STRING")
     assert [r.id for r in latest_snapshot(dims).collect()] == [2]
+
+
+class _Frames:
+    """A raw source over in-memory frames (rows made up for the test)."""
+
+    def __init__(self, frames):
+        self.frames = frames
+
+    def dataset(self, name):
+        return self.frames[name]
+
+
+def test_wide_results_cover_all_deliveries_unless_one_is_named(spark):
+    from paddock.plans.inputs import Racing
+    from paddock.plans.marts import race_results
+    races, circuits, drivers, teams = _dims(spark)
+    races = races.union(spark.createDataFrame([(3, 2020, "R3", "2020-07-19", "13:10:00", 10, "d")], races.schema))
+    results = spark.createDataFrame([(1, 1, 1, 5, 1, 1, 25.0, None, None, "2020-07-06"),
+                                     (2, 3, 1, 5, 1, 2, 18.0, None, None, "2020-07-20")], RESULTS)
+    data = Racing(_Frames({"results": results, "races": races, "circuits": circuits, "drivers": drivers,
+                           "constructors": teams}))
+    assert [r.total_points for r in standings(race_results(data), DRIVER_ENTITY).collect()] == [43.0]
+    one = standings(race_results(data, "2020-07-20"), DRIVER_ENTITY).collect()
+    assert [r.total_points for r in one] == [18.0]
+
+
+def test_team_threshold(spark):
+    rows = [(2020, "d", "short", 5)] * 99 + [(2020, "d", "long", 5)] * 100
+    got = dominance(_rescored(spark, rows), "team_name", 100, "team_rank").collect()
+    assert [(r.team_name, r.team_rank) for r in got] == [("long", 1)]

@@ -159,3 +159,20 @@ def test_folder_delivery_registers_external_tables(spark, tiny):
         assert counts[name] == landed.delivery(name, date).count(), name
     again = {r.table_name: r.row_count for r in ingest.register_folder_delivery(spark, root, store, date).collect()}
     assert again == counts
+
+
+def test_strict_load_of_malformed_delivery_writes_nothing(spark, tiny):
+    root = _scratch()
+    landed = LandedSource(spark, tiny)
+    date = ingest.latest_delivery(landed, "lap_times")
+    write_delivery_folder(spark, tiny, root, date)
+    with open(f"{root}/{date}/lap_times/part0.csv", "a") as fh:
+        # A made-up malformed row: text in an integer field.
+        fh.write("1,1,oops,1,1:20.000,80000\n")
+    source = FolderSource(spark, root)
+    store = Store.fresh(spark).create(spark, ["processed"])
+    with pytest.raises(Exception):
+        ingest.ingest_batch(source, store, date, strict=True)
+    assert not spark.catalog.tableExists(store.table("processed", "circuits"))
+    loaded = ingest.ingest_batch(source, store, date)
+    assert {r.table_name for r in loaded.collect()} == set(SPECS)
