@@ -1,9 +1,8 @@
 """Iterative graph algorithms on DataFrames: connected components and weighted PageRank.
 
-Both iterate joins and aggregations until a fixed point.  Every few rounds the
-current state is checkpointed to the session's shared checkpoint folder, which
-cuts the query lineage so plans stay small and a lost executor only costs the
-rounds since the last checkpoint.
+Both iterate joins and aggregations until a fixed point.  Each round's state
+is checkpointed to the session's shared checkpoint folder, which cuts the
+query lineage, so plans stay small and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
@@ -47,8 +46,15 @@ def bipartite_components(membership: DataFrame, node: str, group: str, max_round
     return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
 
 
+# Scores of at most this many nodes are broadcast to the edge partitions each round
+# (16 bytes a node, so at most a few tens of MB); larger graphs join by shuffling.
+BROADCAST_NODE_LIMIT = 2_000_000
+# Edge rows per partition of the iterated tables.
+EDGES_PER_PARTITION = 250_000
+
+
 def weighted_pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                      checkpoint_every: int = 10, max_rounds: int = 10000) -> DataFrame:
+                      max_rounds: int = 10000, broadcast_limit: int = BROADCAST_NODE_LIMIT) -> DataFrame:
     """PageRank over weighted directed edges (src, dst, w) and a node list (node).
 
     A node's score flows along its out-edges in proportion to their weights;
@@ -56,33 +62,38 @@ def weighted_pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85,
     also receives the uniform teleport share.  Scores sum to 1.  Iterates
     until the summed absolute change of one round is below ``tol``.
 
-    Each round is one join and one aggregation over the edges plus one small
-    action that measures the change and the mass of the nodes without
-    out-edges.  Rounds are cached and every ``checkpoint_every`` rounds the
-    scores are checkpointed, which cuts the lineage.
+    The edges are partitioned by destination and the nodes by id once, with
+    a partition count sized to the edge count.  Each round then joins the
+    previous scores to the edges (broadcast when the node count is under
+    ``broadcast_limit``, a shuffle join otherwise), sums the inflow per
+    destination within each partition, and checkpoints the new scores, which
+    keeps every round's plan the same small size.  One small action per round
+    measures the change and the mass of the nodes without out-edges.
     """
     spark = edges.sparkSession
     n = nodes.select("node").distinct().count()
     if n == 0:
         return spark.createDataFrame([], "node BIGINT, score DOUBLE")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
-    links = _materialise(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    weighted = _materialise(edges.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("p")))
+    parts = max(1, min(-(-weighted.count() // EDGES_PER_PARTITION), 4 * spark.sparkContext.defaultParallelism))
+    links = _materialise(weighted.repartition(parts, "dst"))
     has_out = links.select(F.col("src").alias("node")).distinct().withColumn("_has_out", F.lit(True))
     node_ids = _materialise(nodes.select("node").distinct().join(has_out, "node", "left").select(
-        "node", F.col("_has_out").isNull().alias("dangling")))
+        "node", F.col("_has_out").isNull().alias("dangling")).repartition(parts, "node"))
     ranks = _materialise(node_ids.withColumn("score", F.lit(1.0 / n)))
     dangling = ranks.where("dangling").agg(F.coalesce(F.sum("score"), F.lit(0.0))).first()[0]
-    for i in range(1, max_rounds + 1):
-        flow = links.join(ranks.select(F.col("node").alias("src"), "score"), "src").groupBy(
+    small = n <= broadcast_limit
+    for _ in range(max_rounds):
+        previous = ranks.select(F.col("node").alias("src"), "score")
+        flow = links.join(F.broadcast(previous) if small else previous, "src").groupBy(
             F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("score")).alias("inflow"))
         base = (1.0 - damping) / n + damping * dangling / n
-        nxt = node_ids.join(flow, "node", "left").select(
-            "node", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"))
-        nxt = _materialise(nxt) if i % checkpoint_every == 0 else nxt.cache()
+        nxt = _materialise(node_ids.join(flow, "node", "left").select(
+            "node", "dangling", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score")))
         stats = nxt.join(ranks.select("node", F.col("score").alias("old")), "node").agg(
             F.sum(F.abs(F.col("score") - F.col("old"))).alias("change"),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("score"))), F.lit(0.0)).alias("dangling")).first()
-        ranks.unpersist()
         ranks, dangling = nxt, stats["dangling"]
         if stats["change"] < tol:
             return ranks.select("node", "score")
