@@ -140,25 +140,28 @@ def write_keyed_results(df: DataFrame, table: str, buckets: int = 64) -> None:
      .saveAsTable(table))
 
 
-def upsert_delivery(spark: SparkSession, table: str, delivery: DataFrame, buckets: int = 64) -> None:
-    """Apply one results delivery (raw columns plus ``file_date``) to the keyed results table.
-
-    The table and the delivery are merged by the same latest-date-wins rule,
-    so applying a delivery twice changes nothing.  The merge is written to a
-    new table first and then swapped in, since a table cannot be overwritten
-    while it is being read.
+def upsert_delivery(spark: SparkSession, name: str, delivery: DataFrame, buckets: int = 64) -> str:
+    """Apply one results delivery (raw columns plus ``file_date``) to the keyed results, by result id.
+
+    ``name`` is a view over the newest version table ``<name>_v<k>``.  The
+    current version and the delivery are merged by the same latest-date-wins
+    rule into the next version table, and the view is re-pointed to it, so
+    readers switch in one catalog step and applying a delivery twice changes
+    nothing.  Earlier versions are kept.  Returns the new version's table name.
     """
     incoming = merge_results_by_id(delivery)
-    if spark.catalog.tableExists(table):
-        current = spark.table(table).select(*UPSERT_COLUMNS)
-        both = current.unionByName(incoming)
-        merged = latest_per_key(both, ["result_id"]).select(*UPSERT_COLUMNS)
-        staged = f"{table}_next"
-        write_keyed_results(merged, staged, buckets)
-        spark.sql(f"DROP TABLE {table}")
-        spark.sql(f"ALTER TABLE {staged} RENAME TO {table}")
+    version = 1
+    if spark.catalog.tableExists(name):
+        current = spark.table(name).select(*UPSERT_COLUMNS)
+        merged = latest_per_key(current.unionByName(incoming), ["result_id"]).select(*UPSERT_COLUMNS)
+        while spark.catalog.tableExists(f"{name}_v{version}"):
+            version += 1
     else:
-        write_keyed_results(incoming, table, buckets)
+        merged = incoming
+    table = f"{name}_v{version}"
+    write_keyed_results(merged, table, buckets)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM {table}")
+    return table
 
 
 def driver_history(data: Racing) -> DataFrame:

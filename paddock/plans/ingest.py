@@ -229,9 +229,14 @@ def register_raw_tables(spark: SparkSession, tables_dir: str, store: Store, file
 
 
 def _drop_registration(spark: SparkSession, name: str) -> None:
-    """Drop an earlier registration of ``name``, whether it is a view or a table."""
+    """Drop an earlier registration of ``name`` (a view or an external table; no data is deleted).
+
+    A managed table of that name holds data of its own, so it is refused rather than dropped.
+    """
     if spark.catalog.tableExists(name):
         kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is a managed table; refusing to drop it")
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
