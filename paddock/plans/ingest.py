@@ -240,7 +240,8 @@ def _drop_registration(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
-def register_folder_delivery(spark: SparkSession, root: str, store: Store, file_date: str) -> DataFrame:
+def register_folder_delivery(spark: SparkSession, root: str, store: Store, file_date: str,
+                             names=DATASETS) -> DataFrame:
     """Register one dated delivery folder's files as external CSV and JSON tables in the raw database.
 
     Each table is declared with the dataset's schema over its file or folder
@@ -251,7 +252,7 @@ def register_folder_delivery(spark: SparkSession, root: str, store: Store, file_
     store.create(spark, ["raw"])
     folder = FolderSource(spark, root)
     counts = []
-    for name in DATASETS:
+    for name in names:
         spec = SPECS[name]
         table = store.table("raw", name)
         _drop_registration(spark, table)
