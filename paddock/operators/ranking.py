@@ -10,6 +10,12 @@ window would sort each whole group (a whole season) in one task.  Instead:
 2. rank the tuples: 1 + the rows of all strictly better tuples in the group,
    a running sum over the small tuple table;
 3. join each row to its tuple's rank (broadcast at run time when small).
+
+Without grouping (one ranking over everything) step 2 would be a window over
+one partition.  Instead the tuples are range-partitioned, checkpointed so the
+slice boundaries stay fixed, one row count per slice is collected (as many
+values as partitions), and each slice adds the rows of the slices before it
+to its own running count.
 """
 
 from __future__ import annotations
@@ -20,6 +26,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.session import ensure_checkpoint_dir
+
 
 def _order_expr(name: str, direction: str) -> Column:
     c = F.col(name)
@@ -40,19 +48,48 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[tuple[
     order_cols = [c for c, _ in order]
     keys = list(group_cols) + order_cols
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rank_rows"))
-    window = Window.orderBy(*[_order_expr(c, d) for c, d in order])
     if group_cols:
-        window = Window.partitionBy(*group_cols).orderBy(*[_order_expr(c, d) for c, d in order])
-    window = window.rowsBetween(Window.unboundedPreceding, -1)
-    better = F.coalesce(F.sum("_rank_rows").over(window), F.lit(0))
-    ranks = counts.select(*[F.col(k).alias(f"_rk_{i}") for i, k in enumerate(keys)],
-                          (better + 1).cast("int").alias(rank_col))
+        window = Window.partitionBy(*group_cols).orderBy(*[_order_expr(c, d) for c, d in order]).rowsBetween(
+            Window.unboundedPreceding, -1)
+        better = F.coalesce(F.sum("_rank_rows").over(window), F.lit(0))
+        ranked = counts.withColumn(rank_col, (better + 1).cast("int"))
+    else:
+        ranked = _rank_sorted(counts, order, rank_col)
+    ranks = ranked.select(*[F.col(k).alias(f"_rk_{i}") for i, k in enumerate(keys)], rank_col)
     cond = reduce(lambda a, b: a & b,
                   [F.col(k).eqNullSafe(F.col(f"_rk_{i}")) for i, k in enumerate(keys)])
     joined = df.join(ranks, cond, "inner")
     return joined.drop(*[f"_rk_{i}" for i in range(len(keys))])
 
 
+def _rank_sorted(counts: DataFrame, order: Sequence[tuple[str, str]], rank_col: str) -> DataFrame:
+    """Rank distinct tuples (with their row counts) over the whole table, across partitions.
+
+    Each range partition holds a contiguous slice of the order; a window per
+    slice gives the running count inside it, and a join with the slices'
+    offsets (one row per slice, so broadcasting it is bounded by the partition
+    count) turns that into the global count of better rows.
+    """
+    spark = counts.sparkSession
+    ensure_checkpoint_dir(spark)
+    exprs = [_order_expr(c, d) for c, d in order]
+    parts = max(1, spark.sparkContext.defaultParallelism)
+    sliced = counts.repartitionByRange(parts, *exprs).withColumn("_slice", F.spark_partition_id()).checkpoint(
+        eager=True)
+    totals = sorted((r["_slice"], r["rows"]) for r in sliced.groupBy("_slice").agg(
+        F.sum("_rank_rows").alias("rows")).collect())
+    offsets, before = [], 0
+    for part, rows in totals:
+        offsets.append((part, before))
+        before += rows
+    offset_df = spark.createDataFrame(offsets, "_slice INT, _offset BIGINT")
+    inside = Window.partitionBy("_slice").orderBy(*exprs).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_before", F.coalesce(F.sum("_rank_rows").over(inside), F.lit(0)))
+    ranked = local.join(F.broadcast(offset_df), "_slice", "inner")
+    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_before") + 1).cast("int")).drop(
+        "_slice", "_before", "_offset")
+
+
 def top_k_with_ties(ranked: DataFrame, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows ranked ``k`` or better; ties can give more than ``k`` rows."""
     return ranked.where(F.col(rank_col) <= k)

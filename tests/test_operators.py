@@ -166,3 +166,15 @@ def test_team_threshold(spark):
     rows = [(2020, "d", "short", 5)] * 99 + [(2020, "d", "long", 5)] * 100
     got = dominance(_rescored(spark, rows), "team_name", 100, "team_rank").collect()
     assert [(r.team_name, r.team_rank) for r in got] == [("long", 1)]
+
+
+def test_global_rank_across_many_slices(spark):
+    import random
+    rng = random.Random(7)
+    values = [(i, float(rng.randint(0, 40)) if i % 17 else None) for i in range(3000)]
+    df = spark.createDataFrame(values, "id INT, v DOUBLE")
+    got = {r.id: r.rank for r in rank_within(df, [], [("v", "desc")]).collect()}
+    ordered = [v for _, v in values]
+    for i, v in values:
+        better = sum(1 for w in ordered if w is not None and (v is None or w > v))
+        assert got[i] == better + 1

@@ -1,6 +1,7 @@
 """Plan properties: delivery filters reach the scan, only needed columns are read, and report plans hold
 no Python functions and no Cartesian products."""
 
+
 from __future__ import annotations
 
 import pytest
@@ -23,13 +24,13 @@ def test_delivery_filter_and_pruning_reach_the_scan(spark, tiny):
 
 @pytest.mark.parametrize("build", [
     standings.driver_standings, standings.constructor_standings, dominance.dominant_drivers,
-    dominance.dominant_team_trend, careers.teammate_head_to_head, seasons.standings_after_each_round,
+    dominance.dominant_teams, dominance.dominant_team_trend, careers.teammate_head_to_head, seasons.standings_after_each_round,
     laps.gap_to_leader, laps.stints, pits.pit_stop_team_ranking,
 ], ids=lambda f: f.__name__)
 def test_report_plans_stay_in_the_jvm(spark, tiny, build):
     plan = _plan(build(Racing.landed(spark, tiny)))
-    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "CartesianProduct",
-                 "BroadcastNestedLoopJoin"):
+    for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF",
+                 "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in plan, node
 
 
