@@ -62,32 +62,41 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[tuple[
     return joined.drop(*[f"_rk_{i}" for i in range(len(keys))])
 
 
-def _rank_sorted(counts: DataFrame, order: Sequence[tuple[str, str]], rank_col: str) -> DataFrame:
-    """Rank distinct tuples (with their row counts) over the whole table, across partitions.
-
-    Each range partition holds a contiguous slice of the order; a window per
-    slice gives the running count inside it, and a join with the slices'
-    offsets (one row per slice, so broadcasting it is bounded by the partition
-    count) turns that into the global count of better rows.
+def rows_before(df: DataFrame, order: Sequence[Column], weight: str | None = None,
+                out_col: str = "rows_before") -> DataFrame:
+    """Add ``out_col``: the rows (or summed ``weight``) before each row in one global order.
+
+    A distributed running count: the rows are range-partitioned into slices
+    that each hold a contiguous part of the order and checkpointed, so the
+    slices stay fixed; one total per slice is collected (as many values as
+    partitions); a window inside each slice gives the local running count and
+    a join with the slices' offsets (one row per slice, so its broadcast is
+    bounded by the partition count) makes it global.  Rows that tie in the
+    order get consecutive counts in an arbitrary but fixed order.
     """
-    spark = counts.sparkSession
+    spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    exprs = [_order_expr(c, d) for c, d in order]
+    w = F.col(weight) if weight else F.lit(1)
     parts = max(1, spark.sparkContext.defaultParallelism)
-    sliced = counts.repartitionByRange(parts, *exprs).withColumn("_slice", F.spark_partition_id()).checkpoint(
-        eager=True)
-    totals = sorted((r["_slice"], r["rows"]) for r in sliced.groupBy("_slice").agg(
-        F.sum("_rank_rows").alias("rows")).collect())
+    sliced = (df.withColumn("_w", w).repartitionByRange(parts, *order).withColumn("_slice", F.spark_partition_id())
+              .checkpoint(eager=True))
+    totals = sorted((r["_slice"], r["rows"]) for r in sliced.groupBy("_slice").agg(F.sum("_w").alias("rows"))
+                    .collect())
     offsets, before = [], 0
     for part, rows in totals:
         offsets.append((part, before))
         before += rows
     offset_df = spark.createDataFrame(offsets, "_slice INT, _offset BIGINT")
-    inside = Window.partitionBy("_slice").orderBy(*exprs).rowsBetween(Window.unboundedPreceding, -1)
-    local = sliced.withColumn("_before", F.coalesce(F.sum("_rank_rows").over(inside), F.lit(0)))
+    inside = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    local = sliced.withColumn("_local", F.coalesce(F.sum("_w").over(inside), F.lit(0)))
     ranked = local.join(F.broadcast(offset_df), "_slice", "inner")
-    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_before") + 1).cast("int")).drop(
-        "_slice", "_before", "_offset")
+    return ranked.withColumn(out_col, F.col("_offset") + F.col("_local")).drop("_slice", "_local", "_offset", "_w")
+
+
+def _rank_sorted(counts: DataFrame, order: Sequence[tuple[str, str]], rank_col: str) -> DataFrame:
+    """Rank distinct tuples (with their row counts) over the whole table: 1 + rows of better tuples."""
+    before = rows_before(counts, [_order_expr(c, d) for c, d in order], "_rank_rows", "_better")
+    return before.withColumn(rank_col, (F.col("_better") + 1).cast("int")).drop("_better")
 
 
 def top_k_with_ties(ranked: DataFrame, k: int, rank_col: str = "rank") -> DataFrame:

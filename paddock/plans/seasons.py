@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import great_circle_km, modern_points
-from paddock.operators.ranking import rank_within
+from paddock.operators.ranking import rank_within, rows_before
 from paddock.plans.careers import with_race_year
 from paddock.plans.current_sql import CURRENT_RESULTS_SQL, LATEST_DIMENSIONS_SQL, with_ctes
 from paddock.plans.inputs import Racing
@@ -61,13 +61,21 @@ def points_by_decade_pivot(data: Racing, decades=DECADES) -> DataFrame:
 
 
 def season_travel_distance(data: Racing) -> DataFrame:
-    """Great-circle kilometres between consecutive venues of each season (date text, then race id)."""
+    """Great-circle kilometres between consecutive venues of each season (date text, then race id).
+
+    Races are numbered in one global (season, date, race id) order with a
+    distributed running count, so consecutive races pair up by an equi-join on
+    that number instead of a window holding a whole season.
+    """
     circuits = data.circuits().where(F.col("lat").isNotNull() & F.col("lng").isNotNull()).select(
         F.col("circuitId").alias("_circuit"), "lat", "lng")
-    races = data.races().join(circuits, F.col("circuitId") == F.col("_circuit"), "inner")
-    order = Window.partitionBy("year").orderBy(F.col("date").asc_nulls_first(), F.col("raceId"))
-    legs = races.select("year", "lat", "lng", F.lag("lat").over(order).alias("_plat"),
-                        F.lag("lng").over(order).alias("_plng"))
+    races = data.races().join(circuits, F.col("circuitId") == F.col("_circuit"), "inner").select(
+        "year", "date", "raceId", "lat", "lng")
+    numbered = rows_before(races, [F.col("year").asc_nulls_first(), F.col("date").asc_nulls_first(),
+                                   F.col("raceId").asc_nulls_first()], out_col="_n")
+    prev = numbered.select((F.col("_n") + 1).alias("_next"), F.col("year").alias("_pyear"),
+                           F.col("lat").alias("_plat"), F.col("lng").alias("_plng"))
+    legs = numbered.join(prev, (F.col("_n") == F.col("_next")) & F.col("year").eqNullSafe(F.col("_pyear")), "left")
     leg_km = F.when(F.col("_plat").isNotNull(), great_circle_km("_plat", "_plng", "lat", "lng")).otherwise(0.0)
     return legs.groupBy(F.col("year").alias("race_year")).agg(
         F.count(F.lit(1)).alias("races"), F.sum(leg_km).alias("travel_km"))
