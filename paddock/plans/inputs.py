@@ -50,8 +50,20 @@ class Racing:
     def clean_results(self) -> DataFrame:
         return clean_by_race(self.raw("results"))
 
-    def clean_laps(self) -> DataFrame:
-        return latest_per_key(self.raw("lap_times"), ["raceId", "driverId", "lap"])
-
-    def clean_stops(self) -> DataFrame:
-        return latest_per_key(self.raw("pit_stops"), ["raceId", "driverId", "stop"])
+    def clean_laps(self, columns=None) -> DataFrame:
+        """Merged lap rows; ``columns`` limits the merged values to those a report reads.
+
+        Rows sharing a key and a delivery are copies, so merging fewer columns
+        picks the same values while the scan reads only those columns.
+        """
+        return self._merged("lap_times", ["raceId", "driverId", "lap"], columns)
+
+    def clean_stops(self, columns=None) -> DataFrame:
+        """Merged pit-stop rows; ``columns`` as for ``clean_laps``."""
+        return self._merged("pit_stops", ["raceId", "driverId", "stop"], columns)
+
+    def _merged(self, name: str, keys: list[str], columns) -> DataFrame:
+        df = self.raw(name)
+        if columns is not None:
+            df = df.select(*keys, *[c for c in columns if c not in keys], "file_date")
+        return latest_per_key(df, keys)

@@ -14,7 +14,7 @@ from paddock.plans.inputs import Racing
 
 def pit_stop_summary(data: Racing) -> DataFrame:
     """Stops, total and fastest stop time per driver and race."""
-    stops = data.clean_stops()
+    stops = data.clean_stops(["milliseconds"])
     out = stops.groupBy("raceId", "driverId").agg(
         F.count(F.lit(1)).alias("stops"), F.sum(F.col("milliseconds").cast("long")).alias("total_ms"),
         F.min("milliseconds").alias("fastest_ms"))
@@ -26,7 +26,7 @@ def pit_stop_team_ranking(data: Racing) -> DataFrame:
     """Teams ranked each season by their exact median stop time (fastest first)."""
     team = data.clean_results().groupBy(F.col("raceId").alias("_race"), F.col("driverId").alias("_driver")).agg(
         F.min("constructorId").alias("constructor_id"))
-    stops = (data.clean_stops().where(F.col("milliseconds").isNotNull())
+    stops = (data.clean_stops(["milliseconds"]).where(F.col("milliseconds").isNotNull())
              .join(team, (F.col("raceId") == F.col("_race")) & (F.col("driverId") == F.col("_driver")), "inner")
              .where(F.col("constructor_id").isNotNull()))
     rows = with_race_year(stops, data.races())
