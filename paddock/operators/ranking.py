@@ -47,6 +47,10 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[tuple[
     """
     order_cols = [c for c, _ in order]
     keys = list(group_cols) + order_cols
+    if not group_cols:
+        # A whole-table rank reads its input twice (tuple counts, then the join back): compute it once.
+        ensure_checkpoint_dir(df.sparkSession)
+        df = df.checkpoint(eager=True)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rank_rows"))
     if group_cols:
         window = Window.partitionBy(*group_cols).orderBy(*[_order_expr(c, d) for c, d in order]).rowsBetween(
