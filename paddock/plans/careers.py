@@ -130,6 +130,25 @@ def circuit_history(data: Racing) -> DataFrame:
                       F.coalesce("distinct_winners", F.lit(0)).alias("distinct_winners"))
 
 
+# Result status codes: 1 is a finish, 11 to 13 are finishes some laps down, any other code is a retirement.
+FINISHED_STATUS = 1
+LAPS_DOWN_STATUSES = (11, 12, 13)
+
+
+def constructor_reliability(data: Racing) -> DataFrame:
+    """Per team and season: entries that finished, finished laps down, retired, or carry no status."""
+    rows = with_race_year(data.clean_results(), data.races())
+    status = F.col("statusId")
+    laps_down = status.isin(*LAPS_DOWN_STATUSES)
+    out = rows.groupBy("race_year", F.col("constructorId").alias("constructor_id")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if(status == FINISHED_STATUS).alias("finished"),
+        F.count_if(laps_down).alias("laps_down"),
+        F.count_if(status.isNotNull() & (status != FINISHED_STATUS) & ~laps_down).alias("retired"),
+        F.count_if(status.isNull()).alias("no_status"))
+    return out.withColumn("retirement_rate", F.col("retired") / F.col("entries"))
+
+
 def run_driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Career totals per driver."""
     return driver_career_summary(Racing.landed(spark, tables_dir))
@@ -165,6 +184,11 @@ def run_dnf_rate_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dnf_rate_by_team(Racing.landed(spark, tables_dir))
 
 
+def run_constructor_reliability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Finishes, laps-down finishes and retirements per team and season."""
+    return constructor_reliability(Racing.landed(spark, tables_dir))
+
+
 def run_circuit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Races, seasons and distinct winners per venue."""
     return circuit_history(Racing.landed(spark, tables_dir))
@@ -263,3 +287,17 @@ SELECT c.circuitId AS circuit_id, c.name, c.country, coalesce(h.races, 0) AS rac
 FROM circuits_cur c LEFT JOIN held h ON c.circuitId = h.circuitId
 LEFT JOIN winners w ON c.circuitId = w.circuitId
 """
+
+# Check SQL: finishes and retirements per team and season.
+CONSTRUCTOR_RELIABILITY_SQL = _BASE + """
+SELECT ra.year AS race_year, r.constructorId AS constructor_id, count(*) AS entries,
+       count(CASE WHEN r.statusId = 1 THEN 1 END) AS finished,
+       count(CASE WHEN r.statusId IN (11, 12, 13) THEN 1 END) AS laps_down,
+       count(CASE WHEN r.statusId IS NOT NULL AND r.statusId <> 1 AND r.statusId NOT IN (11, 12, 13) THEN 1 END)
+         AS retired,
+       count(CASE WHEN r.statusId IS NULL THEN 1 END) AS no_status,
+       count(CASE WHEN r.statusId IS NOT NULL AND r.statusId <> 1 AND r.statusId NOT IN (11, 12, 13) THEN 1 END)
+         / count(*) AS retirement_rate
+FROM clean_results r JOIN races_cur ra ON r.raceId = ra.raceId
+GROUP BY ra.year, r.constructorId
+"""
