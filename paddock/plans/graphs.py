@@ -72,3 +72,22 @@ SELECT a.driverId AS src, b.driverId AS dst, CAST(count(*) AS DOUBLE) AS w
 FROM r a JOIN r b ON a.raceId = b.raceId AND b.positionOrder = a.positionOrder - 1
 GROUP BY a.driverId, b.driverId
 """
+
+# Check SQL: components as the transitive closure of "shared a team in a season" (fine at check scale).
+TEAMMATE_COMPONENTS_SQL = """
+WITH RECURSIVE m AS (SELECT raceId, max(file_date) AS fd FROM results GROUP BY raceId),
+r AS (SELECT DISTINCT x.* FROM results x JOIN m ON x.raceId IS NOT DISTINCT FROM m.raceId AND x.file_date = m.fd),
+ra AS (SELECT * FROM races WHERE file_date = (SELECT max(file_date) FROM races)),
+kept AS (SELECT r.driverId, ra.year, r.constructorId FROM r JOIN ra ON r.raceId = ra.raceId
+         WHERE r.driverId IS NOT NULL),
+nodes AS (SELECT DISTINCT driverId FROM kept),
+edges AS (SELECT DISTINCT a.driverId AS a, b.driverId AS b FROM kept a JOIN kept b
+          ON a.year = b.year AND a.constructorId = b.constructorId),
+reach(a, b) AS (
+  SELECT driverId, driverId FROM nodes
+  UNION
+  SELECT reach.a, edges.b FROM reach JOIN edges ON reach.b = edges.a
+),
+comp AS (SELECT a AS driver_id, min(b) AS component_id FROM reach GROUP BY a)
+SELECT driver_id, component_id, count(*) OVER (PARTITION BY component_id) AS size FROM comp
+"""

@@ -382,3 +382,42 @@ def run_batch_partition_keys(spark: SparkSession, tables_dir: str, file_date: st
     source = LandedSource(spark, tables_dir)
     return batch_partition_keys(source, file_date or latest_delivery(source, "results"))
 
+
+
+def _latest_any_sql() -> str:
+    dates = " UNION ALL ".join(f"SELECT file_date FROM {n}" for n in DATASETS)
+    return f"(SELECT max(file_date) FROM ({dates}))"
+
+
+def _per_dataset_sql(select: str) -> str:
+    return "\nUNION ALL\n".join(select.format(name=n) for n in DATASETS)
+
+
+# Check SQL: rows of each dataset in the latest delivery found in any dataset.
+INGEST_BATCH_SQL = _per_dataset_sql(
+    "SELECT '{name}' AS table_name, count(*) AS rows_loaded FROM {name} WHERE file_date = " + _latest_any_sql())
+
+# Check SQL: rows a query of each registered raw table returns (the latest delivery found in any dataset).
+REGISTER_RAW_TABLES_SQL = _per_dataset_sql(
+    "SELECT '{name}' AS table_name, count(*) AS row_count FROM {name} WHERE file_date = " + _latest_any_sql())
+
+# Check SQL: rows per delivery date and dataset, as the all-deliveries load reports them.
+LOAD_ALL_DELIVERIES_SQL = _per_dataset_sql(
+    "SELECT file_date, '{name}' AS table_name, count(*) AS rows_loaded FROM {name} GROUP BY file_date")
+
+# Check SQL: distinct race ids of the latest results delivery.
+BATCH_PARTITION_KEYS_SQL = """
+SELECT DISTINCT raceId AS race_id FROM results WHERE file_date = (SELECT max(file_date) FROM results)
+"""
+
+
+def _strict_part(name: str) -> str:
+    keys = STRICT_KEYS[name]
+    bad = " OR ".join(f"{k} IS NULL" for k in keys) if keys else "FALSE"
+    return (f"SELECT '{name}' AS table_name, count(*) AS checked_rows, count(CASE WHEN {bad} THEN 1 END) AS bad_rows "
+            f"FROM {name} WHERE file_date = {_latest_any_sql()}")
+
+
+# Check SQL: declared-key check of the latest delivery found in any dataset.
+STRICT_BATCH_VALIDATION_SQL = ("WITH r AS (" + "\nUNION ALL\n".join(_strict_part(n) for n in DATASETS) + ")\n"
+                               "SELECT *, sum(bad_rows) OVER () = 0 AS passed FROM r")

@@ -100,3 +100,8 @@ def test_pagerank_with_dangling_node(spark):
     expected = _pagerank_brute([(1, 2, 1.0), (2, 1, 2.0), (2, 3, 1.0)], {1, 2, 3})
     for k, v in expected.items():
         assert abs(got[k] - v) < 1e-9
+
+
+def test_teammate_components_match_closure_sql(spark, odd):
+    from conftest import assert_same_rows
+    assert_same_rows(graphs.run_teammate_components(spark, odd), duck(odd, graphs.TEAMMATE_COMPONENTS_SQL))
