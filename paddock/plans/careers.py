@@ -149,6 +149,20 @@ def constructor_reliability(data: Racing) -> DataFrame:
     return out.withColumn("retirement_rate", F.col("retired") / F.col("entries"))
 
 
+def pole_conversion(data: Racing) -> DataFrame:
+    """Per season: races with a pole sitter (a clean result from grid 1), races a pole sitter won, and the share.
+
+    One aggregate per race (was there a pole sitter, did a pole sitter win), then one per season.
+    """
+    rows = with_race_year(data.clean_results(), data.races())
+    per_race = rows.groupBy("race_year", "raceId").agg(
+        F.max((F.col("grid") == 1).cast("int")).alias("_pole"),
+        F.max(((F.col("grid") == 1) & (F.col("position") == 1)).cast("int")).alias("_won"))
+    out = per_race.where(F.col("_pole") == 1).groupBy("race_year").agg(
+        F.count(F.lit(1)).alias("races_with_pole"), F.count_if(F.col("_won") == 1).alias("won_from_pole"))
+    return out.withColumn("conversion", F.col("won_from_pole") / F.col("races_with_pole"))
+
+
 def run_driver_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Career totals per driver."""
     return driver_career_summary(Racing.landed(spark, tables_dir))
@@ -189,6 +203,11 @@ def run_constructor_reliability(spark: SparkSession, tables_dir: str) -> DataFra
     return constructor_reliability(Racing.landed(spark, tables_dir))
 
 
+def run_pole_conversion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Races won from pole per season."""
+    return pole_conversion(Racing.landed(spark, tables_dir))
+
+
 def run_circuit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Races, seasons and distinct winners per venue."""
     return circuit_history(Racing.landed(spark, tables_dir))
@@ -301,3 +320,15 @@ SELECT ra.year AS race_year, r.constructorId AS constructor_id, count(*) AS entr
 FROM clean_results r JOIN races_cur ra ON r.raceId = ra.raceId
 GROUP BY ra.year, r.constructorId
 """
+
+# Check SQL: races won from pole per season.
+POLE_CONVERSION_SQL = _BASE + """
+, per_race AS (
+  SELECT ra.year AS race_year, r.raceId, max(CASE WHEN r.grid = 1 THEN 1 ELSE 0 END) AS pole,
+         max(CASE WHEN r.grid = 1 AND r.position = 1 THEN 1 ELSE 0 END) AS won
+  FROM clean_results r JOIN races_cur ra ON r.raceId = ra.raceId GROUP BY ALL
+)
+SELECT race_year, count(*) AS races_with_pole, count(CASE WHEN won = 1 THEN 1 END) AS won_from_pole,
+       count(CASE WHEN won = 1 THEN 1 END) / count(*) AS conversion
+FROM per_race WHERE pole = 1 GROUP BY race_year
+"""

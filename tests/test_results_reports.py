@@ -17,6 +17,7 @@ CASES = [
     (careers.run_dnf_rate_by_team, careers.DNF_RATE_BY_TEAM_SQL),
     (careers.run_circuit_history, careers.CIRCUIT_HISTORY_SQL),
     (careers.run_constructor_reliability, careers.CONSTRUCTOR_RELIABILITY_SQL),
+    (careers.run_pole_conversion, careers.POLE_CONVERSION_SQL),
     (seasons.run_standings_under_modern_points, seasons.STANDINGS_UNDER_MODERN_POINTS_SQL),
     (seasons.run_constructor_points_share, seasons.CONSTRUCTOR_POINTS_SHARE_SQL),
     (seasons.run_points_rollup, seasons.POINTS_ROLLUP_SQL),
