@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans.careers import with_race_year
 from paddock.plans.inputs import Racing
+from paddock.session import ensure_checkpoint_dir
 
 FEATURES = ("grid_slot", "qualifying_slot", "cars", "driver_form", "team_form", "has_driver_form",
             "has_team_form")
@@ -67,8 +68,14 @@ def finish_features(data: Racing) -> DataFrame:
 
 def predict_finish_position(data: Racing, first_scored_year: int = 2023, last_scored_year: int = 2024,
                             reg_param: float = 0.0) -> DataFrame:
-    """Train on seasons before ``first_scored_year``; predict every result of the scored seasons."""
+    """Train on seasons before ``first_scored_year``; predict every result of the scored seasons.
+
+    The feature table is checkpointed once: fitting passes over it and scoring
+    reads it again, and neither should rebuild its joins and windows.
+    """
     feats = finish_features(data)
+    ensure_checkpoint_dir(feats.sparkSession)
+    feats = feats.checkpoint(eager=True)
     train = feats.where((F.col("race_year") < first_scored_year) & F.col("label").isNotNull())
     score = feats.where(F.col("race_year").between(first_scored_year, last_scored_year))
     pipeline = Pipeline(stages=[
