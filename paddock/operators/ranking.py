@@ -39,11 +39,14 @@ def _order_expr(name: str, direction: str) -> Column:
 
 
 def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[tuple[str, str]],
-                rank_col: str = "rank") -> DataFrame:
+                rank_col: str = "rank", spread_groups: bool = False) -> DataFrame:
     """Add ``rank_col`` (INT): rank within ``group_cols`` by ``order`` [(column, "asc"|"desc")].
 
     NULL order values sort last in either direction.  NULL group values form
-    their own group.
+    their own group.  With ``spread_groups`` a group's distinct order values
+    are not held by one task either: the running count runs over one global
+    (group, order) sequence and each group subtracts the count at its start.
+    Use it where the distinct values of a group grow with the data.
     """
     order_cols = [c for c, _ in order]
     keys = list(group_cols) + order_cols
@@ -52,7 +55,9 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[tuple[
         ensure_checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rank_rows"))
-    if group_cols:
+    if group_cols and spread_groups:
+        ranked = _rank_spread(counts, list(group_cols), order, rank_col)
+    elif group_cols:
         window = Window.partitionBy(*group_cols).orderBy(*[_order_expr(c, d) for c, d in order]).rowsBetween(
             Window.unboundedPreceding, -1)
         better = F.coalesce(F.sum("_rank_rows").over(window), F.lit(0))
@@ -103,6 +108,19 @@ def _rank_sorted(counts: DataFrame, order: Sequence[tuple[str, str]], rank_col:
     return before.withColumn(rank_col, (F.col("_better") + 1).cast("int")).drop("_better")
 
 
+def _rank_spread(counts: DataFrame, group_cols: list[str], order: Sequence[tuple[str, str]],
+                 rank_col: str) -> DataFrame:
+    """Grouped rank from one global running count: rows before in (group, order) minus the group's start."""
+    sequence = [F.col(g).asc_nulls_first() for g in group_cols] + [_order_expr(c, d) for c, d in order]
+    before = rows_before(counts, sequence, "_rank_rows", "_before")
+    starts = before.groupBy(*[F.col(g).alias(f"_gs_{i}") for i, g in enumerate(group_cols)]).agg(
+        F.min("_before").alias("_start"))
+    cond = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_gs_{i}")) for i, g in enumerate(group_cols)])
+    joined = before.join(starts, cond, "inner")
+    return joined.withColumn(rank_col, (F.col("_before") - F.col("_start") + 1).cast("int")).drop(
+        "_before", "_start", *[f"_gs_{i}" for i in range(len(group_cols))])
+
+
 def top_k_with_ties(ranked: DataFrame, k: int, rank_col: str = "rank") -> DataFrame:
     """Rows ranked ``k`` or better; ties can give more than ``k`` rows."""
     return ranked.where(F.col(rank_col) <= k)

@@ -31,5 +31,7 @@ def test_rank_matches_brute_force(spark, rows):
     order = [("points", "desc"), ("wins", "desc")]
     grouped = sorted((r.id, r.rank) for r in rank_within(df, ["season"], order).collect())
     assert grouped == _brute(rows, grouped=True)
+    spread = sorted((r.id, r.rank) for r in rank_within(df, ["season"], order, spread_groups=True).collect())
+    assert spread == grouped
     whole = sorted((r.id, r.rank) for r in rank_within(df, [], order).collect())
     assert whole == _brute(rows, grouped=False)
