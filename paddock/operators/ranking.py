@@ -86,8 +86,9 @@ def rows_before(df: DataFrame, order: Sequence[Column], weight: str | None = Non
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     w = F.col(weight) if weight else F.lit(1)
-    parts = max(1, spark.sparkContext.defaultParallelism)
-    sliced = (df.withColumn("_w", w).repartitionByRange(parts, *order).withColumn("_slice", F.spark_partition_id())
+    # No fixed slice count: adaptive execution merges small neighbouring slices, which keeps each slice a
+    # contiguous part of the order, so small inputs do not spread over thousands of empty tasks.
+    sliced = (df.withColumn("_w", w).repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
               .checkpoint(eager=True))
     totals = sorted((r["_slice"], r["rows"]) for r in sliced.groupBy("_slice").agg(F.sum("_w").alias("rows"))
                     .collect())
