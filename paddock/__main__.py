@@ -33,6 +33,7 @@ def _job(name: str):
 
 
 def main(argv=None) -> None:
+    """Parse the arguments, run the named job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m paddock", description="Run one paddock job.")
     parser.add_argument("job", help="<module>.<job>, for example standings.driver_standings")
     parser.add_argument("tables", help="folder holding the raw tables (<dataset>.parquet)")

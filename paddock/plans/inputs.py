@@ -19,35 +19,45 @@ from paddock.sources.raw import LandedSource
 
 
 class Racing:
+    """Current views of one raw source (landed tables, delivery folders or the processed layer)."""
     def __init__(self, source):
         self.source = source
 
     @classmethod
     def landed(cls, spark: SparkSession, tables_dir: str) -> Racing:
+        """Views over a folder of landed raw tables."""
         return cls(LandedSource(spark, tables_dir))
 
     def raw(self, name: str) -> DataFrame:
+        """Every delivered row of a dataset, with its ``file_date``."""
         return self.source.dataset(name)
 
     def dim(self, name: str) -> DataFrame:
+        """A dimension's latest snapshot."""
         return latest_snapshot(self.raw(name))
 
     def circuits(self) -> DataFrame:
+        """Latest circuits snapshot."""
         return self.dim("circuits")
 
     def races(self) -> DataFrame:
+        """Latest races snapshot."""
         return self.dim("races")
 
     def drivers(self) -> DataFrame:
+        """Latest drivers snapshot."""
         return self.dim("drivers")
 
     def constructors(self) -> DataFrame:
+        """Latest constructors snapshot."""
         return self.dim("constructors")
 
     def current_results(self) -> DataFrame:
+        """Per race, the results of the latest delivery carrying it (repeats kept)."""
         return current_by_race(self.raw("results"))
 
     def clean_results(self) -> DataFrame:
+        """Current results with identical repeated rows once."""
         return clean_by_race(self.raw("results"))
 
     def clean_laps(self, columns=None) -> DataFrame:

@@ -17,6 +17,7 @@ from paddock.session import run_id, shared_folder
 
 @dataclass(frozen=True)
 class Store:
+    """The folder and database names of the raw, processed and presentation layers."""
     root: str
     raw: str = "raw"
     processed: str = "processed"
@@ -31,15 +32,19 @@ class Store:
                    presentation=f"presentation_{rid}")
 
     def database(self, layer: str) -> str:
+        """Database name of a layer."""
         return getattr(self, layer)
 
     def location(self, layer: str) -> str:
+        """Folder of a layer's database."""
         return f"{self.root}/{self.database(layer)}.db"
 
     def table(self, layer: str, name: str) -> str:
+        """Qualified table name in a layer."""
         return f"{self.database(layer)}.{name}"
 
     def table_path(self, layer: str, name: str) -> str:
+        """Folder of a managed table in a layer."""
         return f"{self.location(layer)}/{name}"
 
     def create(self, spark: SparkSession, layers=("raw", "processed", "presentation")) -> Store:

@@ -87,6 +87,7 @@ class LandedSource:
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
+        """Path of a dataset's Parquet files."""
         return f"{self.root}/{name}.parquet"
 
     def dataset(self, name: str) -> DataFrame:
@@ -115,9 +116,11 @@ class FolderSource:
         self.root = root.rstrip("/")
 
     def path(self, name: str, file_date: str) -> str:
+        """Path of a dataset's file or folder in one delivery folder."""
         return f"{self.root}/{file_date}/{SPECS[name].file_name}"
 
     def delivery(self, name: str, file_date: str, mode: str = "PERMISSIVE") -> DataFrame:
+        """The rows of one delivery, read from its dated folder with the declared schema."""
         return read_spec_file(self.spark, SPECS[name], self.path(name, file_date), mode)
 
     def dataset(self, name: str) -> DataFrame:

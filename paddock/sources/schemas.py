@@ -55,6 +55,7 @@ class DatasetSpec:
 
     @property
     def ddl(self) -> str:
+        """The declared columns as DDL text."""
         return RAW_DDL[self.name]
 
     @property
@@ -75,6 +76,7 @@ class DatasetSpec:
 
     @property
     def schema(self) -> T.StructType:
+        """The declared columns as a schema."""
         return T.StructType.fromDDL(self.ddl)
 
     @property
