@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from conftest import duck
-from paddock.operators.graph import bipartite_components, weighted_pagerank
+from paddock.operators.graph import bipartite_components, connected_components, weighted_pagerank
 from paddock.plans import graphs
 
 MEMBERSHIP_SQL = """
@@ -105,3 +105,14 @@ def test_pagerank_with_dangling_node(spark):
 def test_teammate_components_match_closure_sql(spark, odd):
     from conftest import assert_same_rows
     assert_same_rows(graphs.run_teammate_components(spark, odd), duck(odd, graphs.TEAMMATE_COMPONENTS_SQL))
+
+
+def test_components_of_chains_and_random_links(spark):
+    rng = np.random.default_rng(3)
+    chain = [(i, i + 1) for i in range(100, 400)]
+    shuffled = [(int(a), int(b)) for a, b in rng.permutation(300)[:, None] * [1, 0] + rng.permutation(300)[:, None] * [0, 1] + 1000]
+    links = [*chain, *shuffled[:140], (7, 7), (5, 9), (9, 5)]
+    expected = _components_brute([(a, i, 0) for i, pair in enumerate(links) for a in pair])
+    df = spark.createDataFrame([*links, (None, 5), (5, None)], "a BIGINT, b BIGINT")
+    assert {r.node: r.component for r in connected_components(df).collect()} == {n: c for n, (c, _) in expected.items()}
+    assert connected_components(df.limit(0)).count() == 0
