@@ -27,10 +27,10 @@ BATCH_CHARS = 1 << 20
 REMEMBERED_FRAGMENTS = 1 << 20
 
 
-def pieces(text: str, length: int = BATCH_CHARS) -> Iterator[str]:
+def pieces(text: str, length: int = BATCH_CHARS, safe_cut: re.Pattern = SAFE_CUT) -> Iterator[str]:
     """The text in pieces of about ``length`` characters, each cut at the first safe place after that."""
     start = 0
-    while len(text) - start > length and (cut := SAFE_CUT.search(text, start + length)):
+    while len(text) - start > length and (cut := safe_cut.search(text, start + length)):
         yield text[start:cut.start()]
         start = cut.start()
     yield text[start:]

@@ -22,7 +22,7 @@ def test_fragments_and_pieces_add_up_to_the_whole_text(monkeypatch, batch_chars)
     texts = ODD + ["".join(rng.choices(parts, k=rng.randint(1, 12))) for _ in range(3000)]
     monkeypatch.setattr(token_counts, "BATCH_CHARS", batch_chars)
     monkeypatch.setattr(token_counts, "REMEMBERED_FRAGMENTS", 500)
-    monkeypatch.setattr(token_counts.pieces, "__defaults__", (batch_chars,))
+    monkeypatch.setattr(token_counts.pieces, "__defaults__", (batch_chars, token_counts.SAFE_CUT))
     counter = token_counts.counter_for(open(FILE, encoding="utf-8").read())
     totals = [0] * len(texts)
     for rows, batch in token_counts.balanced(texts):
