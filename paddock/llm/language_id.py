@@ -8,83 +8,93 @@ has the text's sequences least out of place is its language.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
-from operator import add, itemgetter
+from itertools import groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-LETTERS = re.compile(r"[^\W\d_]+")
+OTHER_THAN_LETTERS = re.compile(r"[\W\d_]+")
+SPACE = ord(" ")
 PROFILE_LENGTH = 400
-HELD_SEQUENCES = 1_000_000
+CHARACTERS_AT_ONCE = 1 << 20
 UNDETERMINED = "und"
 
 
-def sequences(text: str | None) -> Counter:
-    """Counts of all one- to three-character sequences of a text's words, each word edged with spaces."""
-    words = LETTERS.findall((text or "").lower())
-    if not words:
-        return Counter()
-    joined = f" {' '.join(words)} "
-    two = list(map(add, joined, joined[1:]))
-    found = Counter(joined)
-    found.update(two)
-    found.update(map(add, two, joined[2:]))
-    del found[" "]
-    return found
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    keys, place = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(place, counts, len(keys)).astype(np.int64)
 
 
-def ranked(counts: Counter) -> list[str]:
-    """The most frequent sequences; of equally frequent ones the first in the text comes first."""
-    return [s for s, _ in sorted(counts.items(), key=itemgetter(1), reverse=True)[:PROFILE_LENGTH]]
+def sequences(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """All one- to three-character sequences within a text's words, each word edged with spaces, and their counts.
 
+    A sequence is one number, 21 bits a character.
+    """
+    letters = OTHER_THAN_LETTERS.sub(" ", (text or "").lower()).strip()
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    joined = f" {letters} " if letters else ""
+    for start in range(0, len(joined), CHARACTERS_AT_ONCE):
+        part = joined[start:start + CHARACTERS_AT_ONCE + 2]
+        one = np.frombuffer(part.encode("utf-32-le"), np.uint32).astype(np.int64)
+        two = one[:-1] << 21 | one[1:]
+        three = two[:-1] << 21 | one[2:]
+        one = one[:CHARACTERS_AT_ONCE]
+        found.append(np.unique(np.concatenate([
+            one[one != SPACE], two[:CHARACTERS_AT_ONCE], three[(three >> 21 & 0x1FFFFF) != SPACE]]), return_counts=True))
+    return found[-1] if len(found) <= 2 else summed(*map(np.concatenate, zip(*found)))
+
+
+def ranked(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The most frequent sequences; of equally frequent ones the smaller number comes first."""
+    return keys[np.argsort(-counts, kind="stable")[:PROFILE_LENGTH]]
 
-def count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def flushed():
-        rows = [(lang, s, n) for lang, counts in held.items() for s, n in counts.items()]
-        held.clear()
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-            zip(*rows) if rows else ([], [], []), (pa.string(), pa.string(), pa.int64()))], ["lang", "sequence", "n"])
 
-    held = defaultdict(Counter)
+def count_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
+        texts = defaultdict(list)
         for lang, text in zip(batch["lang"], batch["text"]):
-            held[lang.as_py()].update(sequences(text.as_py()))
-        if sum(map(len, held.values())) > HELD_SEQUENCES:
-            yield flushed()
-    yield flushed()
+            texts[lang.as_py()].append(text.as_py() or "")
+        for lang, own in texts.items():
+            keys, counts = sequences(" ".join(own))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(keys), pa.string()), pa.array(keys), pa.array(counts)], ["lang", "sequence", "n"])
 
 
-def learn_profiles(docs: DataFrame) -> dict[str, dict[str, int]]:
-    """Each language's most frequent sequences with their ranks, from all rows of ``docs`` (lang, text).
+def learn_profiles(docs: DataFrame) -> dict[str, np.ndarray]:
+    """Each language's most frequent sequences, most frequent first, from all rows of ``docs`` (lang, text).
 
     Rows without a language are left out.  The driver gets ``PROFILE_LENGTH`` rows a language.
     """
     counted = docs.where("lang IS NOT NULL").select("lang", "text").mapInArrow(
-        count_by_language, "lang string, sequence string, n long")
+        count_by_language, "lang string, sequence long, n long")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "sequence"))
     top = counted.groupBy("lang", "sequence").agg(F.sum("n").alias("n")).withColumn("place", place).where(
         F.col("place") <= PROFILE_LENGTH)
-    profiles: dict[str, dict[str, int]] = defaultdict(dict)
-    for row in top.collect():
-        profiles[row["lang"]][row["sequence"]] = row["place"] - 1
-    return dict(profiles)
+    rows = sorted(map(tuple, top.select("lang", "place", "sequence").collect()))
+    return {lang: np.array([r[2] for r in own]) for lang, own in groupby(rows, itemgetter(0))}
+
+
+def out_of_place(own: np.ndarray, profile: np.ndarray) -> int:
+    """Summed distance of each sequence's rank to its rank in the profile, or the profile's full length if it lacks it."""
+    order = np.argsort(profile)
+    at = order[np.minimum(np.searchsorted(profile, own, sorter=order), len(profile) - 1)]
+    return int(np.where(profile[at] == own, np.abs(at - np.arange(len(own))), PROFILE_LENGTH).sum())
 
 
-def nearest(text: str | None, profiles: dict[str, dict[str, int]]) -> tuple[str, float]:
+def nearest(text: str | None, profiles: dict[str, np.ndarray]) -> tuple[str, float]:
     """The language with the least out-of-place distance, and 1 minus that distance's share of the greatest one.
 
-    A sequence that a profile lacks is out of place by the profile's length.
     Of equally near languages the first in the alphabet is taken.
     """
-    own = ranked(sequences(text))
-    if not own or not profiles:
+    own = ranked(*sequences(text))
+    if not len(own) or not profiles:
         return UNDETERMINED, 0.0
-    distance, lang = min(
-        (sum(abs(profile[s] - place) if s in profile else PROFILE_LENGTH for place, s in enumerate(own)), lang)
-        for lang, profile in profiles.items())
+    distance, lang = min((out_of_place(own, profile), lang) for lang, profile in profiles.items())
     return lang, 1 - distance / (len(own) * PROFILE_LENGTH)
 
 

@@ -1,23 +1,47 @@
+import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from paddock.llm.language_id import PROFILE_LENGTH, identify_languages, learn_profiles, run_languages, sequences
+from paddock.llm import language_id
+from paddock.llm.language_id import (
+    PROFILE_LENGTH, identify_languages, learn_profiles, out_of_place, run_languages, sequences)
 
 
-def test_sequences():
-    assert sequences("Ab, 1b_b!") == Counter({"a": 1, "b": 3, " a": 1, "ab": 1, "b ": 3, " b": 2, " ab": 1, "ab ": 1,
-                                              "b b": 2, " b ": 2})
-    assert not sequences(None) and not sequences("12 _ !")
+def plain_sequences(text):
+    found = Counter()
+    for word in re.findall(r"[^\W\d_]+", (text or "").lower()):
+        edged = f" {word} "
+        found.update(edged[i:i + n] for n in (1, 2, 3) for i in range(len(edged) - n + 1))
+    del found[" "]
+    return found
+
+
+def key(sequence):
+    return sum(ord(c) << 21 * i for i, c in enumerate(reversed(sequence)))
+
+
+@pytest.mark.parametrize("at_once", [1, 3, 7, 1 << 20])
+def test_sequences(monkeypatch, at_once):
+    monkeypatch.setattr(language_id, "CHARACTERS_AT_ONCE", at_once)
+    for text in (None, "", "12 _ !", "a", "Ab, 1b_b!", "Éa 日本 🙂 x", "the cat sat on the mat"):
+        got = dict(zip(*(x.tolist() for x in sequences(text))))
+        assert got == {key(s): n for s, n in plain_sequences(text).items()}
 
 
 def test_profiles_count_all_texts(spark):
     rows = [("x", "abc abd"), ("x", "abc"), ("y", "zz"), (None, "qq"), ("x", None)]
-    counts = sequences("abc abd") + sequences("abc")
-    want = sorted(counts, key=lambda s: (-counts[s], s))[:PROFILE_LENGTH]
+    counts = plain_sequences("abc abd abc")
+    want = sorted(map(key, counts), key=lambda k: (-{key(s): n for s, n in counts.items()}[k], k))[:PROFILE_LENGTH]
     profiles = learn_profiles(spark.createDataFrame(rows, "lang string, text string"))
-    assert sorted(profiles["x"], key=profiles["x"].get) == want and set(profiles) == {"x", "y"}
+    assert profiles["x"].tolist() == want and set(profiles) == {"x", "y"}
+
+
+def test_distance():
+    assert out_of_place(np.array([5, 9, 7]), np.array([9, 5])) == 1 + 1 + PROFILE_LENGTH
 
 
 def test_odd_rows(spark):
