@@ -62,15 +62,16 @@ def posterior_by_votes(counts: Mapping[str, int], tolerance: float = 1e-9) -> di
     Rules look for different faults, so a poor text need not fail many: the
     search starts from the number of rules that it fails.  Their votes are
     taken as independent given the text's true quality, and silence as no
-    evidence.  Texts that no rule has an opinion on get the share of good texts
-    among the others.
+    evidence.  Texts without a fault anchor what good texts are like.  Texts that
+    no rule has an opinion on get the share of good texts among the others.
     """
     heard = {votes: n for votes, n in counts.items() if set(votes) != {SILENT}}
     if not heard:
         return dict.fromkeys(counts, 1.0)
     patterns, n = list(heard), np.array(list(heard.values()), float)
     cast = np.array([[[v == kind for kind in (GOOD, POOR)] for v in p] for p in patterns], float)
-    good, before = 1 / (1 + np.exp(4 * cast[:, :, 1].sum(1) - 3)), None
+    faults = cast[:, :, 1].sum(1)
+    good, before = 1 / (1 + np.exp(4 * faults - 3)), None
     while before is None or np.abs(good - before).max() > tolerance:
         before, logs = good, []
         for share in (good, 1 - good):
@@ -80,7 +81,7 @@ def posterior_by_votes(counts: Mapping[str, int], tolerance: float = 1e-9) -> di
             if share is good:
                 habit[:, 1] = np.minimum(habit[:, 1], FALSE_ALARMS)
             logs.append(np.log((weight.sum() + 1) / (n.sum() + 2)) + np.einsum("pjk,jk->p", cast, np.log(habit)))
-        good = 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500)))
+        good = np.where(faults == 0, good, 1 / (1 + np.exp(np.clip(logs[1] - logs[0], -500, 500))))
     return dict.fromkeys(counts, float(n @ good / n.sum())) | dict(zip(patterns, good.tolist()))
 
 

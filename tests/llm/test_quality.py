@@ -1,6 +1,5 @@
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from paddock.llm.quality import judge_quality, posterior_by_votes, run_quality, votes
 
 FINE = "The cat sat on the mat and it was happy with that for a while, then the dog came by and all of them slept in the sun."
@@ -23,23 +22,22 @@ def test_one_fault_is_enough():
 
 def test_odd_rows(spark):
     rows = [(1, None, 0.5), (2, "", 0.5), (None, FINE, 0.5), (3, FINE, None), (3, FINE, None), (4, "x " * 200_000, 0.5)]
-    rows += [(i, FINE.upper() if i % 3 == 0 else " | ".join(FINE.split()) if i % 3 == 1 else FINE[i % 9:] * (i % 4 + 1), 0.1)
-             for i in range(10, 100)]
+    rows += [(i, FINE.upper() if i % 8 == 0 else " | ".join(FINE.split()) if i % 8 == 1 else FINE[i % 9:] * (i % 4 + 1), 0.1)
+             for i in range(10, 210)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, quality double")
     out = judge_quality(docs)
     assert sorted(out.columns) == ["doc_id", "good", "quality", "text"]
     got = out.collect()
     assert len(got) == len(rows) and all(0 <= r.quality <= 1 for r in got)
-    assert all(r.good == (r.doc_id % 3 == 2) for r in got if r.doc_id and r.doc_id >= 10)
+    assert all(r.good == (r.doc_id % 8 > 1) for r in got if r.doc_id and r.doc_id >= 10)
     alike = judge_quality(docs.where("doc_id IS NULL"))
     assert [(r.quality, r.good) for r in alike.collect()] == [(1.0, True)]
     assert judge_quality(docs.limit(0)).count() == 0
 
 
-def test_agrees_with_hand_made_labels(spark):
+def test_agrees_with_hand_made_labels(spark, sf001):
     """The labels are never trained on."""
-    folder = f"{data_root()}/sf0.1"
-    labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    found = run_quality(spark, folder).join(labels, "doc_id").groupBy("label").agg(F.avg(F.col("good").cast("int"))).collect()
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
+    found = run_quality(spark, sf001).join(labels, "doc_id").groupBy("label").agg(F.avg(F.col("good").cast("int"))).collect()
     share_good = dict(map(tuple, found))
     assert share_good[1] > 0.985 and share_good[0] < 0.05
