@@ -33,7 +33,7 @@ WORD_START = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 UNKNOWN_PENALTY = 10
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 
 class Codec:
@@ -60,22 +60,49 @@ class Codec:
         # Characters that occur within pieces only get an entry of their own, so that a path through them exists.
         single = dict.fromkeys({c for p in self.scores for c in p} - self.scores.keys(), min(self.scores.values()) - UNKNOWN_PENALTY)
         self.automaton = ahocorasick.Automaton()
+        self.halves = {piece: halves for piece in self.scores if self.merges and (halves := self.last_merge(piece))}
         for piece, score in (self.scores | single).items():
-            if not self.merges or len(self.merged(piece)) == 1:
+            if not self.merges or len(piece) == 1 or piece in self.halves:
                 self.automaton.add_word(piece, (piece, len(piece), score))
         self.automaton.make_automaton()
         self.neighbours: dict[tuple[str, str], bool] = {}
         self.words: dict[str, bytes] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """Characters joined by the best-scored pair first, of equal ones the leftmost, until no pair is a piece."""
-        parts = list(text)
-        while True:
+    def last_merge(self, text: str) -> tuple[str, str] | None:
+        """The two parts that are merged last, None if merging doesn't make the text one piece.
+
+        The best-scored pair is merged first, of equal ones the leftmost.
+        """
+        parts, merged = list(text), None
+        while len(parts) > 1:
             pairs = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
             if not pairs:
-                return parts
+                return None
             at = min(pairs)[1]
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+            merged = parts[at], parts[at + 1]
+            parts[at:at + 2] = ["".join(merged)]
+        return merged
+
+    def stay_apart(self, left: str, right: str) -> bool:
+        """Whether merging leaves the two pieces as neighbours.
+
+        Takes back their merges, the latest first, and looks at the two parts
+        that touch: they must not have been a better pair than those that
+        took them away from each other.
+        """
+        left_taken = right_taken = -math.inf
+        while True:
+            score = self.scores.get(left + right, -math.inf)
+            if score > left_taken and score >= right_taken and score > -math.inf:
+                return False
+            a = self.scores[left] if left in self.halves else math.inf
+            b = self.scores[right] if right in self.halves else math.inf
+            if a == b == math.inf:
+                return True
+            if b <= a:
+                right_taken, right = b, self.halves[right][0]
+            else:
+                left_taken, left = a, self.halves[left][1]
 
     def split(self, word: str) -> list[str]:
         """The pieces of a word, and single characters where no piece fits."""
@@ -96,7 +123,7 @@ class Codec:
                     pair = last[start] or word[start - 1], piece
                     fits = neighbours.get(pair)
                     if fits is None:
-                        fits = neighbours[pair] = self.merged(pair[0] + piece) == [*pair]
+                        fits = neighbours[pair] = self.stay_apart(*pair)
                     if not fits:
                         continue
                 last[end + 1] = piece
@@ -132,11 +159,12 @@ class Codec:
         done = []
         for part in pieces(SPACE + text.replace(" ", SPACE), safe_cut=WORD_START):
             words = WORD.findall(part)
-            for word in set(words).difference(self.words):
-                self.words[word] = self.word_ids(word)
+            new = set(words).difference(self.words)
+            self.words.update((word, self.word_ids(word)) for word in new)
             done.append(b"".join(map(self.words.__getitem__, words)))
-            if len(self.words) > REMEMBERED_WORDS:
-                self.words = {}
+            if len(self.words) > REMEMBERED_WORDS:  # the first words seen are the frequent ones
+                for word in new:
+                    del self.words[word]
         if len(self.neighbours) > REMEMBERED_WORDS:
             self.neighbours = {}
         return b"".join(done)
@@ -178,7 +206,8 @@ def decode(ids: Column, model_file: str) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(model)
         for lists in batches:
-            yield pa.array([codec.decode(i.as_py()) for i in lists], pa.string())
+            ends, values = lists.offsets.tolist(), lists.values.to_numpy()
+            yield pa.array([codec.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return texts(ids)
 
