@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import argparse
 import importlib
+import inspect
 
 from pyspark.sql import SparkSession
 
 from paddock.session import RECOMMENDED_CONF
+from paddock.sinks.store import Store
 
 
 def _job(name: str):
@@ -37,6 +39,9 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="python -m paddock", description="Run one paddock job.")
     parser.add_argument("job", help="<module>.<job>, for example standings.driver_standings")
     parser.add_argument("tables", help="folder holding the raw tables (<dataset>.parquet)")
+    parser.add_argument("--store", help="folder of the lasting tables that the job writes; without it they go to a new one")
+    parser.add_argument("--date", dest="file_date", help="the delivery to load, yyyy-MM-dd")
+    parser.add_argument("--source", dest="data_source", help="label of the data's source, stored with each row")
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
@@ -45,7 +50,11 @@ def main(argv=None) -> None:
     for key, value in RECOMMENDED_CONF.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    result = func(spark, args.tables)
+    options = {"store": args.store and Store(args.store), "file_date": args.file_date, "data_source": args.data_source}
+    options = {name: value for name, value in options.items() if value}
+    if unknown := options.keys() - inspect.signature(func).parameters.keys():
+        raise SystemExit(f"{args.job} takes no {', '.join(sorted(unknown))}")
+    result = func(spark, args.tables, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

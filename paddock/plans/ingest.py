@@ -21,10 +21,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from paddock.functions.columns import full_name, parse_timestamp
 from paddock.sinks.store import Store
 from paddock.sinks.tables import (
+    attach_table,
     drop_partitions_append,
     overwrite_partitions,
     write_full_refresh,
@@ -37,7 +39,8 @@ from paddock.sources.schemas import DATASETS, PROCESSED_COLUMNS, SPECS, STRICT_K
 # Default data_source label: the public motor-racing data feed the raw deliveries come from.
 DEFAULT_DATA_SOURCE = "Ergast API"
 
-LOAD_LOG = "_loaded_deliveries"
+LOAD_LOG = "loaded_deliveries"
+LOAD_LOG_SCHEMA = "file_date STRING, finished_at TIMESTAMP"
 
 
 def add_lineage(df: DataFrame, data_source: str, file_date: str) -> DataFrame:
@@ -113,23 +116,27 @@ def ingest_batch(source, store: Store, file_date: str, data_source: str = DEFAUL
                  strict: bool = False) -> DataFrame:
     """Load all eight datasets of one delivery; returns rows loaded per dataset.
 
-    Each write is idempotent for its delivery, so rerunning the delivery after
+    All eight tables exist afterwards; one that no delivery has carried yet is
+    empty.  Each write is idempotent for its delivery, so rerunning the delivery after
     a failure repairs the tables.  With ``strict`` the delivery is validated
-    first and nothing is written when a declared key is missing.
+    first and nothing is written when a declared key is missing or a value malformed.
     """
     spark = source.spark
     if strict:
-        report = strict_batch_validation(source, file_date).collect()
-        failed = [r.table_name for r in report if r.bad_rows]
-        if failed:
-            raise BatchLoadError(",".join(failed), file_date, ValueError("declared keys are NULL"))
+        for name in DATASETS:
+            try:
+                bad = _validated(source, name, file_date).first()["bad_rows"]
+            except Exception as exc:
+                raise BatchLoadError(name, file_date, exc) from exc
+            if bad:
+                raise BatchLoadError(name, file_date, ValueError("declared keys are NULL"))
     counts = {r.table_name: r.rows_loaded for r in delivery_counts(source, file_date).collect()}
     for name in DATASETS:
-        if counts[name] == 0:
-            continue
         try:
             conformed = conform(name, source.delivery(name, file_date), data_source, file_date)
-            load_delivery(store, name, conformed)
+            spec = SPECS[name]
+            if counts[name] or not attach_table(spark, store.table("processed", spec.table), conformed.schema, spec.partition_by):
+                load_delivery(store, name, conformed)
         except Exception as exc:
             raise BatchLoadError(name, file_date, exc) from exc
     return spark.createDataFrame([(n, int(counts[n])) for n in DATASETS],
@@ -144,7 +151,7 @@ def delivery_dates(source, names=DATASETS) -> list[str]:
 
 def _finished(spark: SparkSession, store: Store) -> list[str]:
     log = store.table("processed", LOAD_LOG)
-    if not spark.catalog.tableExists(log):
+    if not attach_table(spark, log, StructType.fromDDL(LOAD_LOG_SCHEMA)):
         return []
     return [r.file_date for r in spark.table(log).select("file_date").collect()]
 
@@ -183,23 +190,24 @@ def rows_per_delivery(source) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def _validated(source, name: str, file_date: str) -> DataFrame:
+    """One dataset's part of the report.  Its count needs a checksum over all fields, so every column is read."""
+    df = source.delivery(name, file_date, mode="FAILFAST")
+    keys = STRICT_KEYS[name]
+    bad = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]) if keys else F.lit(False)
+    totals = df.agg(F.count(F.lit(1)).alias("rows"), F.count_if(bad).alias("bad_rows"),
+                    F.sum(F.hash(*df.columns).cast("long")).alias("checksum"))
+    rows = F.when(F.col("checksum").isNull(), F.lit(0).cast("long")).otherwise(F.col("rows"))
+    return totals.select(F.lit(name).alias("table_name"), rows.alias("checked_rows"), "bad_rows")
+
+
 def strict_batch_validation(source, file_date: str) -> DataFrame:
     """Declared-key check of one delivery: rows checked and rows with a NULL declared key per dataset.
 
-    Text files are read in FAILFAST mode and every column is read (a checksum
-    over all fields), so a malformed value fails here, before anything is
-    written.
+    Text files are read in FAILFAST mode and every column is read, so a
+    malformed value fails here, before anything is written.
     """
-    parts = []
-    for name in DATASETS:
-        df = source.delivery(name, file_date, mode="FAILFAST")
-        keys = STRICT_KEYS[name]
-        bad = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]) if keys else F.lit(False)
-        parts.append(df.agg(F.count(F.lit(1)).alias("checked_rows"),
-                            F.count_if(bad).alias("bad_rows"),
-                            F.sum(F.hash(*df.columns).cast("long")).alias("_checksum"))
-                     .select(F.lit(name).alias("table_name"), "checked_rows", "bad_rows"))
-    report = reduce(DataFrame.unionByName, parts)
+    report = reduce(DataFrame.unionByName, [_validated(source, name, file_date) for name in DATASETS])
     # Eight rows: one pass or fail answer for the whole delivery.
     return report.withColumn("passed", F.sum("bad_rows").over(Window.partitionBy()) == 0)
 
@@ -283,6 +291,13 @@ def latest_delivery(source, name: str) -> str:
     return source.dataset(name).agg(F.max("file_date")).first()[0]
 
 
+def latest_full_delivery(source) -> str:
+    """The latest delivery that carries all eight datasets, or else the latest of any."""
+    carried = reduce(DataFrame.union, [source.dataset(n).select("file_date", F.lit(n).alias("name")) for n in DATASETS])
+    full = carried.groupBy("file_date").agg(F.count_distinct("name").alias("n"))
+    return full.agg(F.max(F.struct((F.col("n") == len(DATASETS)).alias("all"), "file_date"))["file_date"]).first()[0]
+
+
 def batch_partition_keys(source, file_date: str) -> DataFrame:
     """Distinct race ids of one results delivery (a NULL id gives one row)."""
     return source.delivery("results", file_date).select(F.col("raceId").alias("race_id")).distinct()
@@ -292,9 +307,9 @@ def batch_partition_keys(source, file_date: str) -> DataFrame:
 
 def _dimension_job(name: str):
     def job(spark: SparkSession, tables_dir: str, file_date: str | None = None,
-            data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
+            data_source: str = DEFAULT_DATA_SOURCE, store: Store | None = None) -> DataFrame:
         source = LandedSource(spark, tables_dir)
-        store = Store.fresh(spark).create(spark, ["processed"])
+        store = (store or Store.fresh(spark)).create(spark, ["processed"])
         return ingest_dataset(source, store, name, file_date or latest_delivery(source, name), data_source)
     job.__name__ = f"run_ingest_{name}"
     job.__doc__ = (f"Load one {name} delivery (default: the latest) into the processed {SPECS[name].table} "
@@ -303,15 +318,16 @@ def _dimension_job(name: str):
 
 
 def _fact_job(name: str):
-    def job(spark: SparkSession, tables_dir: str, data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
+    def job(spark: SparkSession, tables_dir: str, file_date: str | None = None,
+            data_source: str = DEFAULT_DATA_SOURCE, store: Store | None = None) -> DataFrame:
         source = LandedSource(spark, tables_dir)
-        store = Store.fresh(spark).create(spark, ["processed"])
-        for file_date in delivery_dates(source, [name]):
+        store = (store or Store.fresh(spark)).create(spark, ["processed"])
+        for file_date in [file_date] if file_date else delivery_dates(source, [name]):
             conformed = conform(name, source.delivery(name, file_date), data_source, file_date)
             load_delivery(store, name, conformed)
         return spark.table(store.table("processed", SPECS[name].table))
     job.__name__ = f"run_ingest_{name}"
-    job.__doc__ = (f"Load every {name} delivery in date order into the processed {SPECS[name].table} table, "
+    job.__doc__ = (f"Load one {name} delivery (default: every one in date order) into the processed {SPECS[name].table} table, "
                    f"each replacing only the races it carries.")
     return job
 
@@ -327,18 +343,18 @@ run_ingest_qualifying = _fact_job("qualifying")
 
 
 def run_ingest_batch(spark: SparkSession, tables_dir: str, file_date: str | None = None,
-                     data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
-    """Load one delivery (default: the latest) of all eight datasets; rows loaded per dataset."""
+                     data_source: str = DEFAULT_DATA_SOURCE, store: Store | None = None) -> DataFrame:
+    """Load one delivery (default: the latest that carries all eight datasets); rows loaded per dataset."""
     source = LandedSource(spark, tables_dir)
-    store = Store.fresh(spark).create(spark, ["processed"])
-    return ingest_batch(source, store, file_date or delivery_dates(source)[-1], data_source)
+    store = (store or Store.fresh(spark)).create(spark, ["processed"])
+    return ingest_batch(source, store, file_date or latest_full_delivery(source), data_source)
 
 
 def run_load_all_deliveries(spark: SparkSession, tables_dir: str,
-                            data_source: str = DEFAULT_DATA_SOURCE) -> DataFrame:
+                            data_source: str = DEFAULT_DATA_SOURCE, store: Store | None = None) -> DataFrame:
     """Load every delivery in date order into all processed tables; rows per delivery and dataset."""
     source = LandedSource(spark, tables_dir)
-    return load_all_deliveries(source, Store.fresh(spark), data_source)
+    return load_all_deliveries(source, store or Store.fresh(spark), data_source)
 
 
 def run_register_raw_tables(spark: SparkSession, tables_dir: str, file_date: str | None = None) -> DataFrame:
@@ -389,13 +405,19 @@ def _latest_any_sql() -> str:
     return f"(SELECT max(file_date) FROM ({dates}))"
 
 
+def _latest_full_sql() -> str:
+    dates = " UNION ALL ".join(f"SELECT file_date, '{n}' AS name FROM {n}" for n in DATASETS)
+    return (f"(SELECT file_date FROM ({dates}) WHERE file_date IS NOT NULL GROUP BY file_date "
+            f"ORDER BY count(DISTINCT name) = {len(DATASETS)} DESC, file_date DESC LIMIT 1)")
+
+
 def _per_dataset_sql(select: str) -> str:
     return "\nUNION ALL\n".join(select.format(name=n) for n in DATASETS)
 
 
 # Check SQL: rows of each dataset in the latest delivery found in any dataset.
 INGEST_BATCH_SQL = _per_dataset_sql(
-    "SELECT '{name}' AS table_name, count(*) AS rows_loaded FROM {name} WHERE file_date = " + _latest_any_sql())
+    "SELECT '{name}' AS table_name, count(*) AS rows_loaded FROM {name} WHERE file_date = " + _latest_full_sql())
 
 # Check SQL: rows a query of each registered raw table returns (the latest delivery found in any dataset).
 REGISTER_RAW_TABLES_SQL = _per_dataset_sql(

@@ -13,6 +13,8 @@ from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def move_column_last(df: DataFrame, column: str) -> DataFrame:
@@ -71,19 +73,6 @@ def partitioned_write(spark: SparkSession):
         yield
 
 
-def write_full_refresh(df: DataFrame, table: str) -> None:
-    """Replace a managed Parquet table whole."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
-
-
-def write_partitioned_refresh(df: DataFrame, table: str, partition_col: str) -> None:
-    """Replace a managed Parquet table whole, laid out in folders by one column."""
-    spark = df.sparkSession
-    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"), partitioned_write(spark):
-        (_spread(move_column_last(df, partition_col), partition_col)
-         .write.mode("overwrite").partitionBy(partition_col).format("parquet").saveAsTable(table))
-
-
 def _has_files(spark: SparkSession, path: str) -> bool:
     """True when a folder exists and holds at least one file."""
     try:
@@ -93,12 +82,57 @@ def _has_files(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _register_existing_folder(spark: SparkSession, table: str, path: str, partition_col: str) -> bool:
-    """Re-attach a table folder left by an earlier session; True when one existed."""
+def default_location(spark: SparkSession, table: str) -> str:
+    """The folder that a table of this name has in its database."""
+    database, _, name = table.rpartition(".")
+    return f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{name}"
+
+
+def _writer(df: DataFrame, table: str):
+    """A writer that replaces the table, also where only its folder is left.
+
+    The session catalog forgets its tables when the session ends, and Spark
+    refuses to create a table over files that it does not know.  Such a folder
+    is named as the table's own, which it stays from then on.
+    """
+    spark, writer = df.sparkSession, df.write.mode("overwrite").format("parquet")
+    path = default_location(spark, table)
+    known = spark.catalog.tableExists(table)
+    if spark.catalog.getTable(table).tableType != "MANAGED" if known else _has_files(spark, path):
+        writer = writer.option("path", path)
+    return writer
+
+
+def write_full_refresh(df: DataFrame, table: str) -> None:
+    """Replace a Parquet table whole."""
+    _writer(df, table).saveAsTable(table)
+
+
+def write_partitioned_refresh(df: DataFrame, table: str, partition_col: str) -> None:
+    """Replace a Parquet table whole, laid out in folders by one column."""
+    spark = df.sparkSession
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "static"), partitioned_write(spark):
+        (_writer(_spread(move_column_last(df, partition_col), partition_col), table)
+         .partitionBy(partition_col).saveAsTable(table))
+
+
+def attach_table(spark: SparkSession, table: str, schema: StructType, partition_col: str | None = None,
+                 path: str | None = None) -> bool:
+    """Whether the table exists, after registering a folder that an earlier session left for it.
+
+    The columns are declared rather than inferred, so a partition column
+    keeps its type.
+    """
+    if spark.catalog.tableExists(table):
+        return True
+    path = path or default_location(spark, table)
     if not _has_files(spark, path):
         return False
-    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
-    spark.catalog.recoverPartitions(table)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    layout = f"PARTITIONED BY (`{partition_col}`)" if partition_col else ""
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION '{path}'")
+    if partition_col:
+        spark.catalog.recoverPartitions(table)
     return True
 
 
@@ -109,15 +143,12 @@ def overwrite_partitions(df: DataFrame, table: str, partition_col: str,
     * whole partitions are replaced, not rows; partitions missing from the
       input survive and an empty input changes nothing;
     * columns are matched by name, never by position;
-    * ``table_path``: where the table's folder lives; a folder left there by an
-      earlier session is re-registered (never deleted) before loading.
+    * a folder left by an earlier session (at ``table_path``, or the table's
+      own place in its database) is registered again, never deleted.
     """
     spark = df.sparkSession
     df = move_column_last(df, partition_col)
-    exists = spark.catalog.tableExists(table)
-    if not exists and table_path is not None:
-        exists = _register_existing_folder(spark, table, table_path, partition_col)
-    if not exists:
+    if not attach_table(spark, table, df.schema, partition_col, table_path):
         with partitioned_write(spark):
             (_spread(df, partition_col).write.mode("overwrite").partitionBy(partition_col)
              .format("parquet").saveAsTable(table))
@@ -168,11 +199,14 @@ def drop_partitions_append(df: DataFrame, table: str, partition_col: str,
 
     Only managed tables are accepted: dropping a partition of an external
     table leaves its files, and a later append would bring the old rows back.
-    Partition values stream to the driver in batches, never as one list.
+    Only partitions that the table already holds are dropped; their values
+    stream to the driver in batches, never as one list.
     """
     spark = df.sparkSession
     df = move_column_last(df, partition_col)
     if not spark.catalog.tableExists(table):
+        if _has_files(spark, default_location(spark, table)):
+            raise ValueError(f"{table} has files of an earlier session; its partitions can't be dropped, only overwritten")
         with partitioned_write(spark):
             (_spread(df, partition_col).write.mode("append").partitionBy(partition_col)
              .format("parquet").saveAsTable(table))
@@ -181,7 +215,9 @@ def drop_partitions_append(df: DataFrame, table: str, partition_col: str,
     if info.tableType != "MANAGED":
         raise ValueError(f"{table} is {info.tableType}; dropped partitions would keep their files")
     batch: list[str] = []
-    for row in distinct_keys(df, partition_col).toLocalIterator():
+    held = distinct_keys(spark.table(table), partition_col).withColumnRenamed(partition_col, "_held")
+    again = distinct_keys(df, partition_col).join(held, F.col(partition_col).eqNullSafe(F.col("_held")), "left_semi")
+    for row in again.toLocalIterator():
         batch.append(f"PARTITION ({partition_col} = {_partition_literal(row[0])})")
         if len(batch) >= batch_size:
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {', '.join(batch)}")
@@ -194,7 +230,7 @@ def drop_partitions_append(df: DataFrame, table: str, partition_col: str,
 
 
 __all__ = [
-    "create_table_as_select", "distinct_keys", "drop_partitions_append", "move_column_last",
+    "attach_table", "create_table_as_select", "distinct_keys", "drop_partitions_append", "move_column_last",
     "overwrite_partitions", "session_conf", "temp_view", "write_full_refresh",
     "write_parquet_path", "write_partitioned_refresh",
 ]

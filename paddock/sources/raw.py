@@ -14,6 +14,7 @@ Both readers always pass the declared schema, so nothing is inferred.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -120,8 +121,13 @@ class FolderSource:
         return f"{self.root}/{file_date}/{SPECS[name].file_name}"
 
     def delivery(self, name: str, file_date: str, mode: str = "PERMISSIVE") -> DataFrame:
-        """The rows of one delivery, read from its dated folder with the declared schema."""
-        return read_spec_file(self.spark, SPECS[name], self.path(name, file_date), mode)
+        """The rows of one delivery, read from its dated folder with the declared schema; none if it lacks the dataset."""
+        try:
+            return read_spec_file(self.spark, SPECS[name], self.path(name, file_date), mode)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], SPECS[name].schema)
 
     def dataset(self, name: str) -> DataFrame:
         """Every dated folder that delivered a dataset, each row tagged with its folder's date."""

@@ -167,11 +167,11 @@ def test_strict_load_of_malformed_delivery_writes_nothing(spark, tiny):
     date = ingest.latest_delivery(landed, "lap_times")
     write_delivery_folder(spark, tiny, root, date)
     with open(f"{root}/{date}/lap_times/part0.csv", "a") as fh:
-        # A made-up malformed row: text in an integer field.
-        fh.write("1,1,oops,1,1:20.000,80000\n")
+        # A made-up malformed row: text in an integer field that is no key.
+        fh.write("1,1,1,1,1:20.000,oops\n")
     source = FolderSource(spark, root)
     store = Store.fresh(spark).create(spark, ["processed"])
-    with pytest.raises(Exception):
+    with pytest.raises(ingest.BatchLoadError, match="lap_times"):
         ingest.ingest_batch(source, store, date, strict=True)
     assert not spark.catalog.tableExists(store.table("processed", "circuits"))
     loaded = ingest.ingest_batch(source, store, date)
