@@ -45,9 +45,15 @@ def current_by_race(df: DataFrame, race_col: str = "raceId", date_col: str = "fi
     return df.join(latest, cond, "left_semi")
 
 
-def clean_by_race(df: DataFrame, race_col: str = "raceId", date_col: str = "file_date") -> DataFrame:
-    """``current_by_race`` with identical repeated rows kept once."""
-    return current_by_race(df, race_col, date_col).distinct()
+def clean_by_race(df: DataFrame, race_col: str = "raceId", date_col: str = "file_date",
+                  id_col: str | None = None) -> DataFrame:
+    """``current_by_race`` with identical repeated rows kept once.
+
+    Where a column identifies a delivery's rows, naming it as ``id_col`` lets
+    the scan and the shuffle carry only the columns that the report reads.
+    """
+    current = current_by_race(df, race_col, date_col)
+    return current.dropDuplicates([id_col]) if id_col else current.distinct()
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], date_col: str = "file_date") -> DataFrame:

@@ -58,7 +58,7 @@ class Racing:
 
     def clean_results(self) -> DataFrame:
         """Current results with identical repeated rows once."""
-        return clean_by_race(self.raw("results"))
+        return clean_by_race(self.raw("results"), id_col="resultId")
 
     def clean_laps(self, columns=None) -> DataFrame:
         """Merged lap rows; ``columns`` limits the merged values to those a report reads.

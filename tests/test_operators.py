@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import case_when, lap_time_ms, modern_points, round_half_up
 from paddock.operators.current import clean_by_race, current_by_race, latest_per_key, latest_snapshot
 from paddock.operators.ranking import rank_within, top_k_with_ties
-from paddock.plans.dominance import dominance, trend
+from paddock.plans.dominance import by_season, dominance, trend
 from paddock.plans.marts import build_calculated_race_results, build_race_results
 from paddock.plans.standings import DRIVER_ENTITY, standings
 
@@ -102,7 +102,7 @@ def _rescored(spark, rows):
 
 def test_dominance_threshold_and_rank(spark):
     rows = [(2020, "winner", "T", 10)] * 29 + [(2020, "tenth", "T", 1)] * 30
-    got = dominance(_rescored(spark, rows), "driver_name", 30, "driver_rank").collect()
+    got = dominance(by_season(_rescored(spark, rows), "driver_name"), "driver_name", 30, "driver_rank").collect()
     assert [(r.driver_name, r.driver_rank, r.total_races) for r in got] == [("tenth", 1, 30)]
 
 
@@ -110,16 +110,17 @@ def test_dominance_ranks_unrounded_means(spark):
     rows_a = [(2020, "a", "T", 5)] * 299 + [(2020, "a", "T", 6)]
     rows_b = [(2020, "b", "T", 5)] * 300
     got = {r.driver_name: (r.avg_points, r.driver_rank) for r in
-           dominance(_rescored(spark, rows_a + rows_b), "driver_name", 30, "driver_rank").collect()}
+           dominance(by_season(_rescored(spark, rows_a + rows_b), "driver_name"), "driver_name", 30, "driver_rank").collect()}
     assert got == {"a": (5.0, 1), "b": (5.0, 2)}
 
 
 def test_namesakes_merge_and_trend(spark):
     rows = [(2020, "Same Name", "T", 5)] * 15 + [(2021, "Same Name", "T", 5)] * 15
     rescored = _rescored(spark, rows)
+    rescored = by_season(rescored, "driver_name")
     ranked = dominance(rescored, "driver_name", 30, "driver_rank")
     assert [(r.driver_name, r.total_races) for r in ranked.collect()] == [("Same Name", 30)]
-    seasons = trend(rescored, ranked, "driver_name", "driver_rank", 10, with_count=False).collect()
+    seasons = trend(rescored, "driver_name", 30, 10, with_count=False).collect()
     assert sorted((r.race_year, r.total_points, r.avg_points) for r in seasons) == [(2020, 75, 5.0), (2021, 75, 5.0)]
 
 
@@ -164,7 +165,7 @@ def test_wide_results_cover_all_deliveries_unless_one_is_named(spark):
 
 def test_team_threshold(spark):
     rows = [(2020, "d", "short", 5)] * 99 + [(2020, "d", "long", 5)] * 100
-    got = dominance(_rescored(spark, rows), "team_name", 100, "team_rank").collect()
+    got = dominance(by_season(_rescored(spark, rows), "team_name"), "team_name", 100, "team_rank").collect()
     assert [(r.team_name, r.team_rank) for r in got] == [("long", 1)]
 
 
