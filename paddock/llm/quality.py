@@ -12,13 +12,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paddock.session import ensure_checkpoint_dir
+
 # Frequent function words of English, German, French and Spanish.
 FUNCTION_WORDS = ("the of and to in is that for it with der die und das ist nicht mit von den zu "
                   "le la les de des et est que pour dans el los las en es por con una un")
@@ -29,31 +31,43 @@ HASH_BUCKETS = 1 << 14
 TRAINING_ROWS = 20_000
 
 
-def votes(text: Column) -> Column:
-    """One letter a rule.  Texts of under five words get no opinion from any."""
-    words = F.regexp_count(text, F.lit(r"\S+"))
-    letters = F.regexp_count(text, F.lit(r"\p{L}"))
-
-    def rule(share: Column, good: Column, poor: Column) -> Column:
-        return F.when(words < 5, SILENT).when(poor(share), POOR).when(good(share), GOOD).otherwise(SILENT)
-
-    def below(low: float, high: float, share: Column) -> Column:
-        return rule(share, lambda s: s < low, lambda s: s > high)
+def with_votes(docs: DataFrame) -> DataFrame:
+    """``docs`` (text, ...) with ``votes``: one letter a rule.  Texts of under five words get no opinion from any.
 
-    def above(low: float, high: float, share: Column) -> Column:
-        return rule(share, lambda s: s > high, lambda s: s < low)
+    What the rules look at is counted once, in whole runs of characters.
+    """
+    text = F.coalesce("text", F.lit(""))
 
-    each = F.greatest(words, F.lit(1))
-    different = F.size(F.array_intersect(F.split(F.lower(text), r"\s+"), F.array(*map(F.lit, FUNCTION_WORDS.split()))))
-    return F.concat(
-        below(0.2, 0.4, F.regexp_count(text, F.lit(r"\p{Lu}")) / F.greatest(letters, F.lit(1))),  # shouting
-        below(0.02, 0.15, F.regexp_count(text, F.lit(r"([^\p{L}\p{N}\s.])\1")) / each),  # repeated signs
-        below(0.05, 0.2, F.regexp_count(text, F.lit(r"(?<!\S)[^\p{L}\p{N}\s]+(?!\S)")) / each),  # signs instead of words
-        above(0.6, 0.75, letters / F.greatest(F.regexp_count(text, F.lit(r"\S")), F.lit(1))),  # text is mostly letters
-        below(0.05, 0.2, F.regexp_count(text, F.lit(REPEATED_WORD)) / each),  # one word again and again
+    def characters(pattern: str) -> Column:
+        return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
+
+    split = docs.select(F.struct(*docs.columns).alias("row"), "text", F.split(F.lower(F.trim(text)), r"\s+").alias("all_words"))
+    counted = split.select("row", F.struct(
+        F.size("all_words").alias("words"),
+        characters(r"\p{L}+").alias("letters"),
+        characters(r"\p{Lu}+").alias("capitals"),
+        (F.length(F.trim(text)) - F.size("all_words") + 1).alias("visible"),  # all but one space a word
+        F.regexp_count(text, F.lit(r"([^\p{L}\p{N}\s.])\1")).alias("repeated_signs"),
+        F.regexp_count(text, F.lit(r"(?<!\S)[^\p{L}\p{N}\s]+(?!\S)")).alias("sign_words"),
+        F.regexp_count(text, F.lit(REPEATED_WORD)).alias("repeated_words"),
+        F.size(F.array_intersect("all_words", F.array(*map(F.lit, FUNCTION_WORDS.split())))).alias("function_words"),
+    ).alias("n"))
+
+    def share(part: str, whole: str) -> Column:
+        return F.col(f"n.{part}") / F.greatest(F.col(f"n.{whole}"), F.lit(1))
+
+    def below(low: float, high: float, value: Column) -> Column:
+        return F.when(value > high, POOR).when(value < low, GOOD).otherwise(SILENT)
+
+    rules = F.concat(
+        below(0.2, 0.4, share("capitals", "letters")),  # shouting
+        below(0.02, 0.15, share("repeated_signs", "words")),
+        below(0.05, 0.2, share("sign_words", "words")),
+        below(0.25, 0.4, 1 - share("letters", "visible")),  # text is mostly letters
+        below(0.05, 0.2, share("repeated_words", "words")),
         # Running text soon has a few different function words.
-        F.when(words < 20, SILENT).when(different >= 4, GOOD).otherwise(SILENT),
-    )
+        F.when((F.col("n.words") >= 20) & (F.col("n.function_words") >= 4), GOOD).otherwise(SILENT))
+    return counted.select("row.*", F.when(F.col("n.words") < 5, SILENT * 6).otherwise(rules).alias("votes"))
 
 
 def posterior_by_votes(counts: Mapping[str, int], tolerance: float = 1e-9) -> dict[str, float]:
@@ -99,21 +113,21 @@ def train_scorer(docs: DataFrame, training_rows: int = TRAINING_ROWS) -> Pipelin
     The rules' habits are estimated over all rows.  None if the rules find
     no good or no poor text.
     """
-    vote = votes(F.coalesce("text", F.lit(""))).alias("votes")
-    counts = dict(map(tuple, docs.groupBy(vote).count().collect()))  # at most 3^6 rows
+    ensure_checkpoint_dir(docs.sparkSession)
+    counts = dict(map(tuple, with_votes(docs.select("text")).groupBy("votes").count().collect()))  # at most 3^6 rows
     posterior = posterior_by_votes(counts)
     if len({p > 0.5 for p in posterior.values()}) < 2:
         return None
     parts = 1 << 30
     chosen = F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < int(parts * min(1, training_rows / sum(counts.values())))
     good = docs.sparkSession.createDataFrame(list(posterior.items()), "votes string, good double")
-    sample = with_terms(docs.where(chosen).select("text", vote)).select("terms", "votes").join(F.broadcast(good), "votes").select(
-        "terms", (F.col("good") > 0.5).cast("double").alias("label"), F.abs(2 * F.col("good") - 1).alias("weight"))
-    return Pipeline(stages=[
-        HashingTF(inputCol="terms", outputCol="hashed", numFeatures=HASH_BUCKETS),
-        Normalizer(inputCol="hashed", outputCol="features"),
-        LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50),
-    ]).fit(sample)
+    sample = with_terms(with_votes(docs.where(chosen).select("text"))).join(F.broadcast(good), "votes")
+    hashing = PipelineModel([HashingTF(inputCol="terms", outputCol="hashed", numFeatures=HASH_BUCKETS),
+                             Normalizer(inputCol="hashed", outputCol="features")])
+    examples = hashing.transform(sample).select(
+        "features", (F.col("good") > 0.5).cast("double").alias("label"), F.abs(2 * F.col("good") - 1).alias("weight"))
+    scorer = LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=50).fit(examples.checkpoint())
+    return PipelineModel([hashing, scorer])
 
 
 def judge_quality(docs: DataFrame, threshold: float = 0.5, training_rows: int = TRAINING_ROWS) -> DataFrame:

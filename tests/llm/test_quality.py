@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from paddock.llm.quality import judge_quality, posterior_by_votes, run_quality, votes
+from paddock.llm.quality import judge_quality, posterior_by_votes, run_quality, with_votes
 
 FINE = "The cat sat on the mat and it was happy with that for a while, then the dog came by and all of them slept in the sun."
 
@@ -9,7 +9,7 @@ def test_rules_vote(spark):
     texts = {"fine": FINE, "short": "Hello there.", "loud": FINE.upper(), "signs": " | ".join(FINE.split()),
              "marks": FINE.replace(" ", "$$$ "), "again": "The the " + "dog " * 40}
     docs = spark.createDataFrame(list(texts.items()), "name string, text string")
-    got = dict(map(tuple, docs.select("name", votes(F.col("text"))).collect()))
+    got = dict(map(tuple, with_votes(docs).select("name", "votes").collect()))
     assert "p" not in got["fine"] and set(got["short"]) == {"-"}
     assert [got[k][i] for i, k in enumerate(["loud", "marks", "signs"])] == ["p"] * 3 and got["again"][4] == "p"
 
