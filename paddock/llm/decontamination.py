@@ -6,7 +6,8 @@ least a given share of the item's whole weight.  Items stand in blocks, and
 each word's list holds its greatest weight in each block: only blocks whose
 greatest weights add up to enough are scored, so nearly all items are skipped
 without losing any.  A retrieved item counts as a leak if the passage also has
-both its question and its answer, word for word in order for the most part.
+it word for word in order for the most part: the item as a whole, so that a
+changed word costs little, or its question and its answer apart.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ SATURATION, LENGTH_WEIGHT = 1.2, 0.75  # BM25's k1 and b
 BLOCK_ITEMS = 8
 SHINGLE_WORDS = 5
 LEAST_OVERLAP = 0.8
+LEAST_HALF = 0.5  # of the word pairs of a question or answer: it is there at all
 ITEMS_AT_ONCE = 100_000
 LEAK_COLUMNS = {"doc_id": pa.int64(), "item_id": pa.int64(), "score": pa.float64(), "question_overlap": pa.float64(),
                 "answer_overlap": pa.float64()}
@@ -35,13 +37,18 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall((text or "").lower())
 
 
-def overlap(part: Sequence[str], passage: Sequence[str]) -> float:
+def overlap(part: Sequence[str], passage: Sequence[str], run_words: int = SHINGLE_WORDS) -> float:
     """The share of the part's runs of five words (or its only run, if shorter) that the passage has too."""
-    length = min(SHINGLE_WORDS, len(part))
+    length = min(run_words, len(part))
     runs, other = ({tuple(words[i:i + length]) for i in range(len(words) - length + 1)} for words in (part, passage))
     return len(runs & other) / len(runs)
 
 
+def is_copied(item: Sequence[str], halves: Sequence[Sequence[str]], passage: Sequence[str]) -> bool:
+    """Whether the passage has most runs of the whole item.  A half that repeats itself has few, so each must be there too."""
+    return overlap(item, passage) >= LEAST_OVERLAP and all(overlap(half, passage, 2) >= LEAST_HALF for half in halves)
+
+
 class Postings:
     """For each term a list of places with weights, in two flat arrays."""
 
@@ -100,10 +107,10 @@ class BenchmarkIndex:
             own = np.unique(ids[start:start + 2 * self.longest])
             hits = self.search(own[own >= 0], threshold)
             for place, score in hits:
-                item = self.items[place][1]
-                question, answer = (overlap(half, words[start:start + 2 * self.longest])
-                                    for half in (item[:len(item) // 2], item[len(item) // 2:]))
-                if min(question, answer) >= LEAST_OVERLAP:
+                item, passage = self.items[place][1], words[start:start + 2 * self.longest]
+                halves = item[:len(item) // 2], item[len(item) // 2:]
+                question, answer = (overlap(half, passage) for half in halves)
+                if min(question, answer) >= LEAST_OVERLAP or is_copied(item, halves, passage):
                     found[place] = max(found.get(place, (0.0,)), (score, question, answer))
         return found
 

@@ -35,6 +35,17 @@ def test_odd_rows(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_copies_with_a_changed_word():
+    question = "which made up town of this test lies on the river that runs past the old mill"  # 17 words
+    answer = "it is lower example which has stood there since the mill was built by hand long ago"
+    words = f"{question} {answer}".split()
+    index = BenchmarkIndex([(1, " ".join(words)), (2, f"{question} " + "no " * 17), (3, "ten short words make up this item of the test")])
+    for k in range(len(words)):
+        assert 0 in index.leaks(" ".join([*words[:k], "changed", *words[k + 1:]]), 0.8), k
+    assert 2 in index.leaks("Nine short words make up this item of the test", 0.8)
+    assert not index.leaks(question, 0.5) and not index.leaks(answer, 0.5)
+
+
 def test_whole_table_matches_comparing_all(spark, sf001):
     """Every item's runs of five words looked up in every whole document."""
     docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
