@@ -9,6 +9,7 @@ input, so a lost executor costs at most a part of one stage.
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from paddock.llm import decontamination, exact_dedup, quality, sentencepiece_codec, simhash
 from paddock.session import run_id, shared_folder
 
+NUMBERS = Decimal(10 ** 19)  # more than a 64-bit number can be
+AFTER_ALL_IDS = Decimal(95 * 10 ** 17)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
@@ -23,35 +27,44 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return judged.where("good").select("row.*")
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows whose id is not in ``ids`` (doc_id).  Rows without an id can't be named there and stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """(key, number, row): each row of ``docs`` with two keys of its own, as ids may be repeated or NULL.
+
+    Keys are in the order of ids, with rows without an id last; numbers are in
+    no order.  They are written once, so that every later read has the same.
+    """
+    number = F.monotonically_increasing_id()
+    rank = F.coalesce(F.col("row.doc_id").cast("decimal(19,0)"), F.lit(AFTER_ALL_IDS))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), number.alias("number")).select(
+        (rank * F.lit(NUMBERS) + F.col("number")).cast("decimal(38,0)").alias("key"), "number", "row")
+    path = f"{shared_folder(spark)}/keyed-{run_id()}"
+    keyed.write.parquet(path)
+    return spark.read.schema(keyed.schema).parquet(path)
 
 
-def one_of_each(docs: DataFrame, answers: DataFrame, dropped: str) -> DataFrame:
-    """``docs`` without those whose answer meets the condition ``dropped``; of rows with equal id and text one stays."""
-    answers = answers.checkpoint()
-    stay = without(docs, answers.where(dropped))
-    repeated = answers.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return stay
-    again = stay.join(repeated, "doc_id", "left_semi").select(*docs.columns)
-    return without(stay, repeated).union(again.dropDuplicates(["doc_id", "text"]))
+def without(rows: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+    """The documents of ``rows`` whose ``key`` is not a ``doc_id`` of ``dropped``."""
+    return rows.join(dropped.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each group with equal texts."""
-    return one_of_each(docs, exact_dedup.find_copies(docs), "NOT kept")
+    rows = with_keys(spark, docs)
+    return without(rows, exact_dedup.find_copies(rows.select(F.col("key").alias("doc_id"), "row.text")).where("NOT kept"), "key")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group: four-word shingles, at most 4 differing bits."""
-    return one_of_each(docs, simhash.near_duplicates(docs), "doc_id != component_id")
+    rows = with_keys(spark, docs)
+    grouped = simhash.near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    return without(rows, grouped.where("doc_id != component_id"), "key")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without an item of the benchmark."""
-    return without(docs, decontamination.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet")))
+    rows = with_keys(spark, docs)
+    texts = rows.select(F.col("number").alias("doc_id"), "row.text")
+    return without(rows, decontamination.find_leaks(texts, spark.read.parquet(f"{folder}/benchmark.parquet")), "number")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
