@@ -49,11 +49,13 @@ def clean_by_race(df: DataFrame, race_col: str = "raceId", date_col: str = "file
                   id_col: str | None = None) -> DataFrame:
     """``current_by_race`` with identical repeated rows kept once.
 
-    Where a column identifies a delivery's rows, naming it as ``id_col`` lets
-    the scan and the shuffle carry only the columns that the report reads.
+    Where a column identifies the rows within a delivery, naming it as
+    ``id_col`` lets the scan and the shuffle carry only the columns that the
+    report reads.  An id that moved to another race in a later delivery is
+    current in both races and stays in both.
     """
     current = current_by_race(df, race_col, date_col)
-    return current.dropDuplicates([id_col]) if id_col else current.distinct()
+    return current.dropDuplicates([id_col, date_col]) if id_col else current.distinct()
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], date_col: str = "file_date") -> DataFrame:

@@ -39,25 +39,27 @@ def _order_expr(name: str, direction: str) -> Column:
 
 
 def rank_within(df: DataFrame, group_cols: Sequence[str], order: Sequence[tuple[str, str]],
-                rank_col: str = "rank", spread_groups: bool = False) -> DataFrame:
+                rank_col: str = "rank", spread_groups: bool = False, few_values: bool = False) -> DataFrame:
     """Add ``rank_col`` (INT): rank within ``group_cols`` by ``order`` [(column, "asc"|"desc")].
 
     NULL order values sort last in either direction.  NULL group values form
     their own group.  With ``spread_groups`` a group's distinct order values
     are not held by one task either: the running count runs over one global
     (group, order) sequence and each group subtracts the count at its start.
-    Use it where the distinct values of a group grow with the data.
+    Use it where the distinct values of a group grow with the data.  With
+    ``few_values`` a ranking of the whole table lets one task hold its
+    distinct order values (never its rows), which saves several passes.
     """
     order_cols = [c for c, _ in order]
     keys = list(group_cols) + order_cols
-    if not group_cols:
+    if not group_cols and not few_values:
         # A whole-table rank reads its input twice (tuple counts, then the join back): compute it once.
         ensure_checkpoint_dir(df.sparkSession)
         df = df.checkpoint(eager=True)
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rank_rows"))
     if group_cols and spread_groups:
         ranked = _rank_spread(counts, list(group_cols), order, rank_col)
-    elif group_cols:
+    elif group_cols or few_values:
         window = Window.partitionBy(*group_cols).orderBy(*[_order_expr(c, d) for c, d in order]).rowsBetween(
             Window.unboundedPreceding, -1)
         better = F.coalesce(F.sum("_rank_rows").over(window), F.lit(0))

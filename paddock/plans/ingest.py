@@ -145,8 +145,14 @@ def ingest_batch(source, store: Store, file_date: str, data_source: str = DEFAUL
 
 def delivery_dates(source, names=DATASETS) -> list[str]:
     """Every delivery date found in any dataset, ascending (one value per delivery)."""
-    dates = reduce(DataFrame.union, [source.dataset(n).select("file_date") for n in names]).distinct()
-    return sorted(r.file_date for r in dates.collect() if r.file_date is not None)
+    return source.delivery_dates(names)
+
+
+def attach_processed(spark: SparkSession, store: Store) -> None:
+    """Make the processed tables that an earlier session left in a store known to this one."""
+    for name, spec in SPECS.items():
+        schema = conform(name, spark.createDataFrame([], spec.schema), "", "").schema
+        attach_table(spark, store.table("processed", spec.table), schema, spec.partition_by)
 
 
 def _finished(spark: SparkSession, store: Store) -> list[str]:
@@ -168,6 +174,7 @@ def load_all_deliveries(source, store: Store, data_source: str = DEFAULT_DATA_SO
     """
     spark = source.spark
     store.create(spark, ["processed"])
+    attach_processed(spark, store)
     done = _finished(spark, store)
     newest = max(done) if done else None
     loaded = 0
@@ -342,6 +349,26 @@ run_ingest_lap_times = _fact_job("lap_times")
 run_ingest_qualifying = _fact_job("qualifying")
 
 
+def run_restore_delivery(spark: SparkSession, tables_dir: str, file_date: str | None = None, data_source: str = "restore",
+                         store: Store | None = None) -> DataFrame:
+    """Load one results delivery (default: the earliest) again, undoing later corrections of its races.
+
+    The delivery is loaded in a session of its own, which finds the table
+    in the store.  Races that it doesn't carry keep their rows.  Without a store,
+    a new one is filled with every delivery first.
+    """
+    if store is None:
+        store = Store.fresh(spark)
+        run_ingest_results(spark, tables_dir, store=store)
+    later = spark.newSession()
+    file_date = file_date or delivery_dates(LandedSource(later, tables_dir), ["results"])[0]
+    run_ingest_results(later, tables_dir, file_date, data_source, store)
+    table = store.table("processed", "results")
+    spark.catalog.refreshTable(table)
+    return spark.table(table).select("result_id", "driver_id", "constructor_id", "position", "position_order", "points",
+                                     "data_source", "file_date", "race_id")
+
+
 def run_ingest_batch(spark: SparkSession, tables_dir: str, file_date: str | None = None,
                      data_source: str = DEFAULT_DATA_SOURCE, store: Store | None = None) -> DataFrame:
     """Load one delivery (default: the latest that carries all eight datasets); rows loaded per dataset."""
@@ -427,6 +454,16 @@ REGISTER_RAW_TABLES_SQL = _per_dataset_sql(
 LOAD_ALL_DELIVERIES_SQL = _per_dataset_sql(
     "SELECT file_date, '{name}' AS table_name, count(*) AS rows_loaded FROM {name} GROUP BY file_date")
 
+# Check SQL: the results table after the earliest delivery was loaded again over all later ones.
+RESTORE_DELIVERY_SQL = """
+WITH races_held AS (SELECT raceId, min(file_date) AS first, max(file_date) AS last FROM results GROUP BY raceId),
+kept AS (SELECT raceId, again, CASE WHEN again THEN first ELSE last END AS fd
+         FROM (SELECT *, first = min(first) OVER () AS again FROM races_held))
+SELECT resultId AS result_id, driverId AS driver_id, constructorId AS constructor_id, position, positionOrder AS position_order,
+       points, CASE WHEN again THEN 'restore' ELSE 'Ergast API' END AS data_source, file_date, r.raceId AS race_id
+FROM results r JOIN kept k ON r.raceId IS NOT DISTINCT FROM k.raceId AND r.file_date = k.fd
+"""
+
 # Check SQL: distinct race ids of the latest results delivery.
 BATCH_PARTITION_KEYS_SQL = """
 SELECT DISTINCT raceId AS race_id FROM results WHERE file_date = (SELECT max(file_date) FROM results)

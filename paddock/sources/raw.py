@@ -14,6 +14,8 @@ Both readers always pass the declared schema, so nothing is inferred.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,9 +106,10 @@ class LandedSource:
         spec = SPECS[name]
         return self.dataset(name).where(F.col("file_date") == F.lit(file_date)).select(*spec.schema.names)
 
-    def file_dates(self, name: str) -> DataFrame:
-        """Distinct delivery dates of a dataset (one small aggregate)."""
-        return self.dataset(name).select("file_date").distinct()
+    def delivery_dates(self, names) -> list[str]:
+        """Every date on which any of the datasets was delivered, ascending (one value per delivery)."""
+        dates = reduce(DataFrame.union, [self.dataset(n).select("file_date") for n in names]).distinct()
+        return sorted(r.file_date for r in dates.collect() if r.file_date is not None)
 
 
 class FolderSource:
@@ -132,16 +135,17 @@ class FolderSource:
     def dataset(self, name: str) -> DataFrame:
         """Every dated folder that delivered a dataset, each row tagged with its folder's date."""
         spec = SPECS[name]
-        paths = [self.path(name, d) for d in self.delivered_dates(name)]
+        paths = [self.path(name, d) for d in self.delivery_dates([name])]
         if not paths:
             return self.spark.createDataFrame([], spec.landed_schema)
         df = read_spec_file(self.spark, spec, paths)
         date = F.regexp_extract(F.col("_metadata.file_path"), r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1)
         return df.withColumn("file_date", date)
 
-    def delivered_dates(self, name: str) -> list[str]:
-        """Dates of the delivery folders holding a dataset (a file listing, not a data scan)."""
-        pattern = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/" + SPECS[name].file_name.replace(".", r"\.") + r"(/|$)"
+    def delivery_dates(self, names) -> list[str]:
+        """Dates of the delivery folders holding any of the datasets (a file listing, not a data scan), ascending."""
+        files = "|".join(SPECS[n].file_name.replace(".", r"\.") for n in names)
+        pattern = rf"/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/({files})(/|$)"
         listing = (self.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.root)
                    .select(F.regexp_extract("path", pattern, 1).alias("d")).distinct())
         return sorted(r.d for r in listing.collect() if r.d)

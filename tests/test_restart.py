@@ -10,7 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, duck
 from paddock.plans import ingest, marts
 from paddock.sinks.store import Store
 from paddock.sinks.tables import default_location, drop_partitions_append, write_full_refresh
@@ -54,7 +54,40 @@ def test_stopped_load_resumes_in_another_process(spark, tiny):
         assert resumed.dtypes == expected.dtypes
         assert_same_rows(resumed.drop("ingestion_date"), expected.drop("ingestion_date").toPandas())
     assert marts.run_race_results(spark, tiny, lasting).count() == marts.run_race_results(spark, tiny, lasting).count() > 0
-    assert spark.sql(f"SHOW TABLES IN {lasting.presentation}").count() == 1
+    assert spark.sql(f"SHOW TABLES IN {lasting.presentation}").where("NOT isTemporary").count() == 1
+
+
+def run_elsewhere(code: str, *args: str) -> None:
+    """Run Python with a session of its own in another process."""
+    session = """
+import sys
+from pyspark.sql import SparkSession
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "4").config("spark.sql.session.timeZone", "UTC").getOrCreate())
+"""
+    done = subprocess.run([sys.executable, "-c", session + code, *args], capture_output=True, text=True, cwd=args[1],
+                          env=os.environ | {"PYTHONPATH": os.pathsep.join(sys.path)})
+    assert done.returncode == 0, done.stderr[-2000:]
+
+
+def test_restored_delivery_replaces_later_corrections(spark):
+    root = tempfile.mkdtemp(prefix="paddock-restore-")
+    row = lambda result, race, points, date: (result, race, 7, 8, 1, 1, 1, "1", 1, points, 5, "", 9, 1, 1, "\\N", "é ", 1, date)
+    rows = [row(1, 1, 10.0, "2024-01-01"), row(1, 1, 10.0, "2024-01-01"), row(2, None, 1.0, "2024-01-01"), row(3, 2, 5.0, "2024-01-01"),
+            row(1, 1, 8.0, "2024-01-08"), row(4, None, 2.0, "2024-01-08"), row(5, 3, 3.0, "2024-01-08"), row(5, 3, 4.0, "2024-01-15")]
+    spark.createDataFrame(rows, SPECS["results"].landed_schema).write.parquet(f"{root}/results.parquet")
+    load = "from paddock.plans import ingest; from paddock.sinks.store import Store; "
+    run_elsewhere(load + "ingest.run_ingest_results(spark, sys.argv[1], store=Store(sys.argv[2] + '/lake'))", root, root)
+    for _ in range(2):
+        run_elsewhere(load + "ingest.run_restore_delivery(spark, sys.argv[1], store=Store(sys.argv[2] + '/lake'))", root, root)
+        got = spark.read.parquet(f"{root}/lake/processed.db/results").select("result_id", "points", "data_source", "file_date", "fastest_lap_speed", "race_id")
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted([
+            (1, 10.0, "restore", "2024-01-01", "é ", 1), (1, 10.0, "restore", "2024-01-01", "é ", 1), (2, 1.0, "restore", "2024-01-01", "é ", None),
+            (3, 5.0, "restore", "2024-01-01", "é ", 2), (5, 4.0, "Ergast API", "2024-01-15", "é ", 3)], key=repr)
+
+
+def test_restored_delivery_matches_sql(spark, odd):
+    assert_same_rows(ingest.run_restore_delivery(spark, odd), duck(odd, ingest.RESTORE_DELIVERY_SQL))
 
 
 def test_folder_without_catalog_entry(spark):
