@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import full_name
 from paddock.operators.current import latest_per_key, latest_snapshot
 from paddock.operators.ranking import sort_report
-from paddock.plans.current_sql import CURRENT_RESULTS_SQL, LATEST_DIMENSIONS_SQL, with_ctes
+from paddock.plans.current_sql import CLEAN_STOPS_SQL, CURRENT_RESULTS_SQL, LATEST_DIMENSIONS_SQL, with_ctes
 from paddock.plans.inputs import Racing
 from paddock.sinks.store import Store
 from paddock.sinks.tables import write_full_refresh
@@ -91,6 +91,31 @@ def late_lap_rows(data: Racing) -> DataFrame:
         F.col("_first._rows").alias("first_rows"))
 
 
+def race_feed_mismatches(data: Racing) -> DataFrame:
+    """Cars on which results, qualifying, lap times and pit stops disagree, one row a problem.
+
+    Each feed is summed up per car first; the sums are then grouped once by car.
+    """
+    ids = ["raceId", "driverId"]
+    feeds = [
+        data.clean_results().groupBy(*ids).agg(F.max("laps").alias("reported_laps"), F.lit(True).alias("finished")),
+        data.raw("qualifying").select(*ids, F.lit(True).alias("qualified")).distinct(),
+        data.raw("lap_times").select(*ids, "lap").distinct().groupBy(*ids).agg(F.count("lap").alias("timed_laps"), F.lit(True).alias("timed")),
+        data.clean_stops(["lap"]).groupBy(*ids).agg(F.max("lap").alias("last_stop"))]
+    known = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds).where("raceId IS NOT NULL AND driverId IS NOT NULL")
+    cars = known.groupBy(*ids).agg(*[F.max(c).alias(c) for c in known.columns if c not in ids])
+    in_race = lambda feed: F.max(feed).over(Window.partitionBy("raceId")).isNotNull()
+    timed_laps = F.coalesce("timed_laps", F.lit(0).cast("long"))
+    problems = {"no result": F.col("finished").isNull() & in_race("finished"),
+                "no qualifying": F.col("finished").isNotNull() & F.col("qualified").isNull() & in_race("qualified"),
+                "lap count": (F.col("reported_laps") != timed_laps) & in_race("timed"),
+                "late stop": F.col("last_stop") > F.col("reported_laps")}
+    found = F.array_compact(F.array(*[F.when(holds, F.lit(name)) for name, holds in problems.items()]))
+    listed = cars.select(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), found.alias("problem"), "reported_laps",
+                         timed_laps.alias("timed_laps"))
+    return listed.withColumn("problem", F.explode("problem"))
+
+
 def _snapshot_dates(data: Racing, name: str) -> DataFrame:
     """(date, next date) of each snapshot of a dimension.
 
@@ -249,6 +274,11 @@ def run_late_lap_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_lap_rows(Racing.landed(spark, tables_dir))
 
 
+def run_race_feed_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cars on which the four race feeds disagree."""
+    return race_feed_mismatches(Racing.landed(spark, tables_dir))
+
+
 def run_dimension_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot-to-snapshot changes of the four dimensions."""
     return dimension_changes(Racing.landed(spark, tables_dir))
@@ -315,6 +345,23 @@ SELECT DISTINCT resultId AS result_id, raceId AS race_id, parent FROM (
 )
 """
 
+# Check SQL: each problem looked for by itself.
+RACE_FEED_MISMATCHES_SQL = with_ctes(CURRENT_RESULTS_SQL, CLEAN_STOPS_SQL) + """
+, r AS (SELECT raceId, driverId, max(laps) AS laps FROM clean_results WHERE raceId IS NOT NULL AND driverId IS NOT NULL GROUP BY ALL),
+q AS (SELECT DISTINCT raceId, driverId FROM qualifying WHERE raceId IS NOT NULL AND driverId IS NOT NULL),
+l AS (SELECT raceId, driverId, count(DISTINCT lap) AS n FROM lap_times WHERE raceId IS NOT NULL AND driverId IS NOT NULL GROUP BY ALL),
+s AS (SELECT raceId, driverId, max(lap) AS lap FROM clean_stops WHERE raceId IS NOT NULL AND driverId IS NOT NULL GROUP BY ALL),
+found AS (
+  SELECT raceId, driverId, 'no result' AS problem FROM (SELECT raceId, driverId FROM q UNION SELECT raceId, driverId FROM l UNION SELECT raceId, driverId FROM s)
+  WHERE raceId IN (SELECT raceId FROM r) AND (raceId, driverId) NOT IN (SELECT (raceId, driverId) FROM r)
+  UNION ALL SELECT raceId, driverId, 'no qualifying' FROM r WHERE raceId IN (SELECT raceId FROM q) AND (raceId, driverId) NOT IN (SELECT (raceId, driverId) FROM q)
+  UNION ALL SELECT r.raceId, r.driverId, 'lap count' FROM r LEFT JOIN l ON r.raceId = l.raceId AND r.driverId = l.driverId
+            WHERE r.raceId IN (SELECT raceId FROM l) AND r.laps != coalesce(l.n, 0)
+  UNION ALL SELECT r.raceId, r.driverId, 'late stop' FROM r JOIN s ON r.raceId = s.raceId AND r.driverId = s.driverId WHERE s.lap > r.laps)
+SELECT f.raceId AS race_id, f.driverId AS driver_id, problem, r.laps AS reported_laps, coalesce(l.n, 0) AS timed_laps
+FROM found f LEFT JOIN r ON f.raceId = r.raceId AND f.driverId = r.driverId LEFT JOIN l ON f.raceId = l.raceId AND f.driverId = l.driverId
+"""
+
 # Check SQL: lap times delivered over several deliveries.
 LATE_LAP_ROWS_SQL = """
 WITH per AS (SELECT raceId, file_date, count(*) AS n FROM lap_times WHERE raceId IS NOT NULL GROUP BY ALL),
