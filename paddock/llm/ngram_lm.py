@@ -1,6 +1,6 @@
-"""Score texts with a word-pair language model held in a compact trie.
+"""Score texts with a language model of up to three words held in a compact trie.
 
-The trie has two levels: contexts, and the words seen after each.  Both are
+The trie has two levels: contexts of one or two words, and the words seen after each.  Both are
 rising sequences of numbers stored by Elias-Fano: the upper bits as a bit
 vector of gaps, the lower ones as they are.  A word's place in the second
 level is its context's number followed by its own hash, so it is found by a
@@ -15,6 +15,7 @@ the operating system shares and drops pages as needed.
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from urllib.parse import urlparse
@@ -29,6 +30,8 @@ from paddock.session import run_id, shared_folder
 
 BEGIN, END = (xxhash.xxh64_intdigest(mark) for mark in (b"\r", b"\n"))  # white space is never in a word
 DISCOUNT = 0.75
+PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)  # an odd number that spreads bits
+TEXTS_AT_ONCE = 2000
 STEP = 2.0 ** -11  # of a stored base-10 logarithm
 SHARD_BYTES = 16 << 20
 
@@ -87,7 +90,7 @@ class EliasFano:
 def save(path: str, **arrays: np.ndarray) -> None:
     """Write arrays so that a repeated attempt of a task replaces whole files."""
     for name, array in arrays.items():
-        own = f"{path}-{name}.{os.getpid()}.tmp"
+        own = f"{path}-{name}.{uuid.uuid4().hex}.tmp"
         with open(own, "wb") as f:
             np.save(f, array)
         os.replace(own, f"{path}-{name}.npy")
@@ -106,6 +109,16 @@ def hashes(text: str | None) -> list[int]:
     return [BEGIN, *map(xxhash.xxh64_intdigest, (text or "").encode().lower().split()), END]
 
 
+def single(tokens: np.ndarray) -> np.ndarray:
+    """One-word contexts: even numbers."""
+    return tokens & ~np.uint64(1)
+
+
+def paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """Two-word contexts: odd numbers."""
+    return first * PAIR_FACTOR + second | np.uint64(1)
+
+
 def shard_of(contexts: np.ndarray, shards: int) -> np.ndarray:
     return ((contexts >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
@@ -117,14 +130,13 @@ def summed(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple
     return contexts[first], words[first], np.add.reduceat(counts[order], first)
 
 
-def count_pairs(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Counts of word pairs, packed into one row for each shard and batch; words by the upper half of their hash."""
-    for batch in batches:
+def count_followers(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Counts of words after each context, packed into one row for each shard and part of a batch; words by the upper half of their hash."""
+    for batch in (batch.slice(k, TEXTS_AT_ONCE) for batch in batches for k in range(0, len(batch), TEXTS_AT_ONCE)):
         texts = [np.array(hashes(t.as_py()), np.uint64) for t in batch["text"]]
-        if not texts:
-            continue
-        contexts = np.concatenate([t[:-1] for t in texts] + [np.full(len(texts), END, np.uint64)])
-        words = np.concatenate([t[1:] for t in texts] + [np.full(len(texts), END, np.uint64)]) >> np.uint64(32)
+        ends = np.full(len(texts), END, np.uint64)
+        contexts = np.concatenate([single(np.concatenate([*(t[:-1] for t in texts), ends])), *(paired(t[:-2], t[1:-1]) for t in texts)])
+        words = np.concatenate([*(t[1:] for t in texts), ends, *(t[2:] for t in texts)]) >> np.uint64(32)
         contexts, words, counts = summed(contexts, words.astype(np.uint32), np.ones(len(words), np.int64))
         shard = shard_of(contexts, shards)
         cuts = np.searchsorted(shard, np.arange(shards + 1))
@@ -149,7 +161,7 @@ def build_shard(pairs: pa.Table, folder: str) -> pa.Table:
     EliasFano.write(f"{path}-pairs", number << np.uint64(32) | words)
     save(path, totals=total.astype(np.uint32 if total.max() < 1 << 32 else np.uint64), unseen=stored(DISCOUNT * children / total),
          seen=stored((counts - DISCOUNT) / np.repeat(total, children)))
-    real = contexts[start] != BEGIN
+    real = (contexts[start] & np.uint64(1) == 0) & (contexts[start] != single(np.uint64(BEGIN)))
     return pa.table({"shard": pa.array([shard], pa.int32()), "tokens": [int(total[real].sum())], "types": [int(real.sum())]})
 
 
@@ -162,28 +174,46 @@ class Shard:
 open_shard = lru_cache(maxsize=1024)(lambda path: Shard(path))
 
 
+def look_up(contexts: np.ndarray, words: np.ndarray, folder: str, shards: dict[int, tuple[int, int]], n_shards: int) -> tuple[np.ndarray, ...]:
+    """For each context and the word after it: the context's count, the mass it sets free and the word's share.
+
+    Texts repeat themselves, so each context, and each word after it, is searched for once.
+    """
+    contexts, which = np.unique(contexts, return_inverse=True)
+    pairs, back = np.unique(which.astype(np.uint64) << np.uint64(32) | words >> np.uint64(32), return_inverse=True)
+    of = (pairs >> np.uint64(32)).astype(np.int64)
+    count, place, free, seen = np.zeros(len(contexts), np.int64), np.full(len(contexts), -1), np.ones(len(contexts)), np.zeros(len(pairs))
+    shard = shard_of(contexts, n_shards)  # rises with the contexts, and so with the pairs
+    for k in np.intersect1d(shard, list(shards)).tolist():
+        level, at = open_shard(f"{folder}/{k}"), np.arange(*np.searchsorted(shard, (k, k + 1)))
+        found = level.contexts.find(contexts[at])
+        at, found = at[found >= 0], found[found >= 0]
+        count[at], place[at], free[at] = level.totals[found], found, restored(level.unseen[found])
+        own = np.arange(*np.searchsorted(shard[of], (k, k + 1)))
+        own = own[place[of[own]] >= 0]
+        pair = level.pairs.find(place[of[own]].astype(np.uint64) << np.uint64(32) | pairs[own] & np.uint64(0xFFFFFFFF))
+        seen[own[pair >= 0]] = restored(level.seen[pair[pair >= 0]])
+    return count[which], free[which], seen[back]
+
+
 def score_texts(texts: list[str | None], folder: str, shards: dict[int, tuple[int, int]], n_shards: int) -> list[np.ndarray]:
     """Tokens, known tokens, base score and model score of each text; ``shards`` has (tokens, types) by number.
 
-    A word's probability is its discounted share after its context, plus the
-    mass set free there times its base probability: its count plus one over
-    all counts plus one for each type and one for all unknown words.
+    A word's probability is its discounted share after the two words before it, plus the
+    mass set free there times its share after one word, which in turn adds the mass set free
+    times its base probability: its count plus one over all counts plus one
+    for each type and one for all unknown words.
     """
     parts = [np.array(hashes(t), np.uint64) for t in texts]
     text, tokens = np.repeat(np.arange(len(parts)), [len(p) for p in parts]), np.concatenate(parts)
-    count, place, free = np.zeros(len(tokens), np.int64), np.full(len(tokens), -1), np.ones(len(tokens))
-    shard, seen = shard_of(tokens, n_shards), np.zeros(len(tokens))
-    for k in np.intersect1d(shard, list(shards)).tolist():
-        level, at = open_shard(f"{folder}/{k}"), np.flatnonzero(shard == k)
-        found = level.contexts.find(tokens[at])
-        at, found = at[found >= 0], found[found >= 0]
-        count[at], place[at], free[at] = level.totals[found], found, restored(level.unseen[found])
-        follows = at[tokens[at] != END]
-        pair = level.pairs.find(place[follows].astype(np.uint64) << np.uint64(32) | tokens[follows + 1] >> np.uint64(32))
-        seen[follows[pair >= 0] + 1] = restored(level.seen[pair[pair >= 0]])
+    count, free, seen = look_up(single(tokens), np.roll(tokens, -1), folder, shards, n_shards)
     base = (count + 1) / (sum(n for n, _ in shards.values()) + sum(v for _, v in shards.values()) + 1)
     scored = np.flatnonzero(tokens != BEGIN)
-    model = seen[scored] + free[scored - 1] * base[scored]
+    model = seen[scored - 1] + free[scored - 1] * base[scored]
+    deep = np.flatnonzero(tokens[scored - 1] != BEGIN)  # with two words or marks before them
+    last = scored[deep]
+    _, free, seen = look_up(paired(tokens[last - 2], tokens[last - 1]), tokens[last], folder, shards, n_shards)
+    model[deep] = seen + free * model[deep]
     return [np.bincount(text[scored], weight, len(parts)) for weight in (
         np.ones(len(scored)), count[scored] > 0, np.log10(base[scored]), np.log10(model))]
 
@@ -205,7 +235,7 @@ def score_documents(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFram
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(True))
     learned = docs.where(~held_out).select("text")
     n_shards = 1 + (learned.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // shard_bytes
-    built = learned.mapInArrow(lambda batches: count_pairs(batches, n_shards), "shard int, contexts binary, words binary, counts binary")
+    built = learned.mapInArrow(lambda batches: count_followers(batches, n_shards), "shard int, contexts binary, words binary, counts binary")
     sizes = built.groupBy("shard").applyInArrow(lambda pairs: build_shard(pairs, folder), "shard int, tokens long, types long")
     shards = {r["shard"]: (r["tokens"], r["types"]) for r in sizes.collect()}
     kinds = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}

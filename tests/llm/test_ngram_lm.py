@@ -29,19 +29,21 @@ def plain_scores(rows):
     held = [i is None or zlib.crc32(str(i).encode()) % 7 == 2 for i, _ in rows]
     learned = [tokens(t) for (_, t), h in zip(rows, held) if not h]
     count = Counter(w for t in learned for w in t)
-    pairs = Counter(p for t in learned for p in zip(["\r", *t], t))
+    seen = Counter(((a,), b) for t in learned for a, b in zip(["\r", *t], t)) + Counter(((a, b), c) for t in learned for a, b, c in zip(["\r", *t], t, t[1:]))
     total, kinds = Counter(), Counter()
-    for (context, _), n in pairs.items():
+    for (context, _), n in seen.items():
         total[context] += n
         kinds[context] += 1
     n = sum(count.values())
     for (i, text), h in zip(rows, held):
         own, base, score = tokens(text), 0.0, 0.0
-        for context, word in zip(["\r", *own], own):
+        for k, word in enumerate(own):
             p = (count[word] + 1) / (n + len(count) + 1)
             base += math.log10(p)
-            if total[context]:
-                p = max(0, pairs[context, word] - DISCOUNT) / total[context] + DISCOUNT * kinds[context] / total[context] * p
+            before = ["\r", *own][:k + 1]
+            for context in (tuple(before[-1:]), tuple(before[-2:]) if k else None):
+                if total[context]:
+                    p = max(0, seen[context, word] - DISCOUNT) / total[context] + DISCOUNT * kinds[context] / total[context] * p
             score += math.log10(p)
         yield i, h, len(own), sum(count[w] > 0 for w in own), n, base, score
 
