@@ -14,7 +14,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
@@ -64,27 +65,52 @@ class Postings:
         return np.bincount(self.places[at], self.weights[at], self.n_places)
 
 
+@dataclass(frozen=True)
+class Spread:
+    """How a benchmark's words are spread over its items: what an item weighs depends on all of them."""
+    items: int
+    words: int
+    items_with: Mapping[str, int]
+
+    @classmethod
+    def of(cls, texts: Iterable[str | None]) -> Spread:
+        items = [words for text in texts if (words := words_of(text))]
+        return cls(len(items), sum(map(len, items)), Counter(w for words in items for w in set(words)))
+
+
+def count_spread(benchmark: DataFrame) -> Spread:
+    """The spread over all items, counted by Spark; the driver gets one row a word."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = Spread.of(batch["text"].to_pylist())
+            yield pa.RecordBatch.from_pydict({"word": [None, "", *part.items_with], "n": [part.items, part.words, *part.items_with.values()]})
+
+    counts = dict(map(tuple, benchmark.select("text").mapInArrow(count, "word string, n long").groupBy("word").sum("n").collect()))
+    return Spread(counts.pop(None, 0), counts.pop("", 0), counts)
+
+
 class BenchmarkIndex:
     """Searches items by passage.  An item's weights add up to 1, so a score is the share of it that a passage has."""
 
-    def __init__(self, items: Sequence[tuple[int, str]]):
+    def __init__(self, items: Sequence[tuple[int, str]], whole: Spread | None = None):
+        whole = whole or Spread.of(text for _, text in items)
         self.items = [(i, words) for i, text in items if (words := words_of(text))]
         counts = [Counter(words) for _, words in self.items]
         self.longest = max((len(words) for _, words in self.items), default=0)
-        spread = Counter(word for c in counts for word in c)
-        self.terms = {word: k for k, word in enumerate(spread)}
-        mean = sum(len(words) for _, words in self.items) / max(1, len(self.items))
+        spread = whole.items_with
+        self.terms = {word: k for k, word in enumerate({word for c in counts for word in c})}
+        mean = whole.words / max(1, whole.items)
         rows = []
         for place, (own, (_, words)) in enumerate(zip(counts, self.items)):
             damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * len(words) / mean)
-            weights = [np.log(1 + (len(counts) - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (SATURATION + 1) / (n + damping)
+            weights = [np.log(1 + (whole.items - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (SATURATION + 1) / (n + damping)
                        for w, n in own.items()]
             rows += [(self.terms[w], place, x / sum(weights)) for w, x in zip(own, weights)]
         terms, places, weights = (np.array(c) for c in zip(*sorted(rows))) if rows else (np.empty(0, np.int64),) * 3
-        self.exact = Postings(terms, places, weights, len(spread), len(self.items))
+        self.exact = Postings(terms, places, weights, len(self.terms), len(self.items))
         lead = np.flatnonzero(np.diff(terms * len(self.items) + places // BLOCK_ITEMS, prepend=-1)) if rows else terms
         greatest = np.maximum.reduceat(weights, lead) if rows else weights
-        self.blocks = Postings(terms[lead], places[lead] // BLOCK_ITEMS, greatest, len(spread), -(-len(self.items) // BLOCK_ITEMS))
+        self.blocks = Postings(terms[lead], places[lead] // BLOCK_ITEMS, greatest, len(self.terms), -(-len(self.items) // BLOCK_ITEMS))
 
     def search(self, terms: np.ndarray, threshold: float) -> list[tuple[int, float]]:
         """(place, score) of every item of which the distinct ``terms`` have at least the share ``threshold``."""
@@ -115,17 +141,17 @@ class BenchmarkIndex:
         return found
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """(doc_id, item_id, score, question_overlap, answer_overlap) for every item of ``benchmark`` in a row of ``docs``.
 
     ``benchmark`` has (item_id, text): a question followed by its answer, the
-    two taken to be halves.  It is searched for in parts of 100,000 items, so
-    its index has a bounded size.  Items without words are never found, nor is
+    two taken to be halves.  It is searched for in parts of ``items_at_once``, so
+    each index has a bounded size; scores don't depend on it.  Items without words are never found, nor is
     anything in NULL or empty texts; repeated rows and items are each reported.
     """
-    found = docs.sparkSession.createDataFrame([], LEAK_SCHEMA)
-    for part in batched(benchmark.select("item_id", "text").toLocalIterator(), ITEMS_AT_ONCE):
-        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in part]))
+    found, whole = docs.sparkSession.createDataFrame([], LEAK_SCHEMA), count_spread(benchmark)
+    for part in batched(benchmark.select("item_id", "text").toLocalIterator(), items_at_once):
+        index = docs.sparkSession.sparkContext.broadcast(BenchmarkIndex([tuple(r) for r in part], whole))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-OTHER_THAN_LETTERS = re.compile(r"[\W\d_]+")
+NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha())  # such as ² and ½
+OTHER_THAN_LETTERS = re.compile(rf"[\W\d_{NUMBER_SIGNS}]+")
 SPACE = ord(" ")
 PROFILE_LENGTH = 400
 CHARACTERS_AT_ONCE = 1 << 20

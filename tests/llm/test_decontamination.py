@@ -35,6 +35,15 @@ def test_odd_rows(spark):
     assert find_leaks(docs, benchmark.limit(0)).count() == find_leaks(docs.limit(0), benchmark).count() == 0
 
 
+def test_scores_do_not_depend_on_the_size_of_a_part(spark):
+    words = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon".split()
+    items = [(i, " ".join(words[i % 7:i % 7 + 8 + i % 5])) for i in range(12)] + [(12, None)]
+    benchmark, docs = spark.createDataFrame(items, "item_id long, text string"), spark.createDataFrame([(1, " ".join(words[:-2])), (2, " ".join(words[3:14]))], "doc_id long, text string")
+    whole = sorted(map(tuple, find_leaks(docs, benchmark).collect()))
+    parts = sorted(map(tuple, find_leaks(docs, benchmark, items_at_once=5).collect()))
+    assert len(whole) > 12 and [(*r[:2], *(round(x, 9) for x in r[2:])) for r in parts] == [(*r[:2], *(round(x, 9) for x in r[2:])) for r in whole]
+
+
 def test_copies_with_a_changed_word():
     question = "which made up town of this test lies on the river that runs past the old mill"  # 17 words
     answer = "it is lower example which has stood there since the mill was built by hand long ago"

@@ -45,7 +45,7 @@ def test_distance():
 
 
 def test_odd_rows(spark):
-    texts = ["the cat and the hat", "der hund und die katze", None, "", "12 !?", "the " * 50_000, "THE AND"]
+    texts = ["the cat and the hat", "der hund und die katze", None, "", "12 !? ² ½", "the " * 50_000, "THE AND"]
     rows = [(i, t, "en" if i % 2 == 0 else "de", 0.5) for i, t in enumerate(texts)] + [(None, "der und die", None, 1.0)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score double")
     out = identify_languages(docs).collect()
