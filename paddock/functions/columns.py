@@ -14,7 +14,7 @@ MODERN_POINTS = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)
 
 EARTH_RADIUS_KM = 6371.0
 
-LAP_TIME_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})$"
+LAP_TIME_PATTERN = r"^([0-9]+):([0-5][0-9])\.([0-9]{3})\z"
 
 
 def _col(c) -> Column:
@@ -70,10 +70,10 @@ def case_when(predicate: Column, value=True) -> Column:
 def lap_time_ms(text) -> Column:
     """Milliseconds of an ``m:ss.SSS`` time; text that does not fit (``""``, ``\\N``) gives NULL."""
     t = _col(text)
-    minutes = F.regexp_extract(t, LAP_TIME_PATTERN, 1).cast("int")
+    minutes = F.regexp_extract(t, LAP_TIME_PATTERN, 1).try_cast("int").cast("long")
     seconds = F.regexp_extract(t, LAP_TIME_PATTERN, 2).cast("int")
     millis = F.regexp_extract(t, LAP_TIME_PATTERN, 3).cast("int")
-    return F.when(t.rlike(LAP_TIME_PATTERN), minutes * 60000 + seconds * 1000 + millis)
+    return F.when(t.rlike(LAP_TIME_PATTERN), (minutes * 60000 + seconds * 1000 + millis).try_cast("int"))
 
 
 def modern_points(position="position") -> Column:

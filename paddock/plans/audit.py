@@ -7,13 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.columns import full_name
+from paddock.functions.columns import concat_strings
 from paddock.operators.current import latest_per_key, latest_snapshot
 from paddock.operators.ranking import sort_report
 from paddock.plans.current_sql import CLEAN_STOPS_SQL, CURRENT_RESULTS_SQL, LATEST_DIMENSIONS_SQL, with_ctes
 from paddock.plans.inputs import Racing
+from paddock.session import ensure_checkpoint_dir
 from paddock.sinks.store import Store
-from paddock.sinks.tables import write_full_refresh
+from paddock.sinks.tables import attach_table, write_full_refresh
 from paddock.sources.schemas import DATASETS, DIMENSIONS, SPECS
 
 UPSERT_COLUMNS = ("result_id", "driver_id", "constructor_id", "number", "grid", "position", "position_text",
@@ -189,64 +190,49 @@ def upsert_delivery(spark: SparkSession, name: str, delivery: DataFrame, buckets
     return table
 
 
-def driver_history(data: Racing) -> DataFrame:
+VERSIONED = ("driver_ref", "number", "code", "forename", "surname", "dob", "nationality")
+
+
+def _driver_rows(drivers: DataFrame) -> DataFrame:
+    """Raw drivers rows as versions keep them: a name in two parts, so that a change beside a missing part shows."""
+    return drivers.select(F.col("driverId").alias("driver_id"), F.col("file_date").alias("valid_from"), F.col("driverRef").alias("driver_ref"),
+                          "number", "code", F.col("name.forename").alias("forename"), F.col("name.surname").alias("surname"), "dob", "nationality")
+
+
+def driver_versions(data: Racing) -> DataFrame:
     """Versioned history of each driver across snapshots (a new version whenever a value changes).
 
     Each driver has one row per snapshot, so the per-driver windows are small.
     """
-    df = data.raw("drivers")
-    attrs = ["driverRef", "number", "code", "forename", "surname", "dob", "nationality"]
-    rows = df.select("driverId", "file_date", "driverRef", "number", "code",
-                     F.col("name.forename").alias("forename"), F.col("name.surname").alias("surname"),
-                     "dob", "nationality", full_name("name").alias("_name"))
-    by_driver = Window.partitionBy("driverId").orderBy("file_date")
-    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.lag(c).over(by_driver)) for c in attrs])
-    starts = (rows.withColumn("_first", F.row_number().over(by_driver) == 1).withColumn("_changed", changed)
-              .where(F.col("_first") | F.col("_changed")))
-    in_last = latest_snapshot(data.raw("drivers")).select(F.col("driverId").alias("_id"),
-                                                           F.lit(True).alias("_in_last")).distinct()
-    versions = starts.withColumn("valid_to", F.lead("file_date").over(by_driver))
-    out = versions.join(in_last, F.col("driverId") == F.col("_id"), "left")
-    is_current = F.col("valid_to").isNull() & F.col("_in_last").isNotNull()
-    return out.select(F.col("driverId").alias("driver_id"), F.col("file_date").alias("valid_from"), "valid_to",
-                      is_current.alias("is_current"), F.col("driverRef").alias("driver_ref"), "number", "code",
-                      F.col("_name").alias("name"), "dob", "nationality")
-
-
-HISTORY_ATTRS = ("driver_ref", "number", "code", "name", "dob", "nationality")
-
-
-def extend_driver_history(history: DataFrame, snapshot: DataFrame) -> DataFrame:
+    by_driver = Window.partitionBy("driver_id").orderBy("valid_from")
+    changed = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.lag(c).over(by_driver)) for c in VERSIONED])
+    starts = _driver_rows(data.raw("drivers")).withColumns(
+        {"_first": F.row_number().over(by_driver) == 1, "_changed": changed}).where("_first OR _changed")
+    in_last = latest_snapshot(data.raw("drivers")).select(F.col("driverId").alias("driver_id"), F.lit(True).alias("_in_last")).distinct()
+    return starts.withColumn("valid_to", F.lead("valid_from").over(by_driver)).join(in_last, "driver_id", "left").select(
+        "driver_id", "valid_from", "valid_to", (F.col("valid_to").isNull() & F.col("_in_last").isNotNull()).alias("is_current"), *VERSIONED)
+
+
+def extend_driver_versions(history: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Add one later drivers snapshot (raw columns plus ``file_date``) to a driver history.
 
     Only open versions can change: a driver whose values differ from its open
     version gets that version closed at the snapshot date and a new version
     appended; a new driver gets its first version; a driver missing from the
     snapshot keeps its open version, no longer current.  Closed versions pass
-    through untouched.  Values compare NULL-equal; the name compares as
-    forename-space-surname (the stored form).
+    through untouched.  Values compare NULL-equal.
     """
-    snap = snapshot.select(F.col("driverId").alias("driver_id"), F.col("file_date").alias("_snap_date"),
-                           F.col("driverRef").alias("driver_ref"), "number", "code",
-                           full_name("name").alias("name"), "dob", "nationality")
-    closed = history.where(F.col("valid_to").isNotNull())
-    open_rows = history.where(F.col("valid_to").isNull())
-    o = open_rows.select(*[F.col(c).alias(f"_o_{c}") for c in history.columns])
-    both = o.join(snap, F.col("_o_driver_id") == F.col("driver_id"), "full")
-    same = reduce(lambda a, b: a & b, [F.col(f"_o_{c}").eqNullSafe(F.col(c)) for c in HISTORY_ATTRS])
+    snap = _driver_rows(snapshot).withColumnRenamed("valid_from", "_date")
+    held = history.where("valid_to IS NULL").select(*[F.col(c).alias(f"_o_{c}") for c in history.columns])
+    both = held.join(snap, F.col("_o_driver_id") == F.col("driver_id"), "full")
+    same = reduce(lambda a, b: a & b, [F.col(f"_o_{c}").eqNullSafe(F.col(c)) for c in VERSIONED])
     in_snap, had_open = F.col("driver_id").isNotNull(), F.col("_o_driver_id").isNotNull()
-    # Open versions: closed at the snapshot date when the values changed, else still open.
     kept = both.where(had_open).select(
-        F.col("_o_driver_id").alias("driver_id"), F.col("_o_valid_from").alias("valid_from"),
-        F.when(in_snap & ~same, F.col("_snap_date")).alias("valid_to"),
-        (in_snap & same).alias("is_current"),
-        *[F.col(f"_o_{c}").alias(c) for c in HISTORY_ATTRS])
+        F.col("_o_driver_id").alias("driver_id"), F.col("_o_valid_from").alias("valid_from"), F.when(in_snap & ~same, F.col("_date")).alias("valid_to"),
+        (in_snap & same).alias("is_current"), *[F.col(f"_o_{c}").alias(c) for c in VERSIONED])
     appended = both.where(in_snap & (~had_open | ~same)).select(
-        "driver_id", F.col("_snap_date").alias("valid_from"), F.lit(None).cast("string").alias("valid_to"),
-        F.lit(True).alias("is_current"), *HISTORY_ATTRS)
-    closed = closed.select("driver_id", "valid_from", "valid_to", F.lit(False).alias("is_current"),
-                           *HISTORY_ATTRS)
-    return closed.unionByName(kept).unionByName(appended).select(*history.columns)
+        "driver_id", F.col("_date").alias("valid_from"), F.lit(None).cast("string").alias("valid_to"), F.lit(True).alias("is_current"), *VERSIONED)
+    return history.where("valid_to IS NOT NULL").unionByName(kept).unionByName(appended)
 
 
 def run_rows_per_race(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,21 +270,37 @@ def run_dimension_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimension_changes(Racing.landed(spark, tables_dir))
 
 
-def run_upsert_results_by_id(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge all results deliveries by result id into a keyed table."""
+def run_upsert_results_by_id(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    """Merge results deliveries by result id into a store's keyed table.
+
+    Only deliveries later than all that the table has seen are applied.
+    """
+    store = (store or Store.fresh(spark)).create(spark, ["processed"])
+    name, results = store.table("processed", "results_by_id"), Racing.landed(spark, tables_dir).raw("results")
+    seen = spark.table(name).agg(F.max("file_date")).first()[0] if spark.catalog.tableExists(name) else None
+    later = results.where(F.col("file_date") > seen) if seen else results
+    if seen is None or not later.isEmpty():
+        upsert_delivery(spark, name, later)
+    return spark.table(name)
+
+
+def run_driver_history(spark: SparkSession, tables_dir: str, store: Store | None = None) -> DataFrame:
+    """Versioned driver history across snapshots, kept in a store's table.
+
+    A history that is there already is extended by the later snapshots, one after the other.
+    """
     data = Racing.landed(spark, tables_dir)
-    store = Store.fresh(spark).create(spark, ["processed"])
-    table = store.table("processed", "results_by_id")
-    write_keyed_results(merge_results_by_id(data.raw("results")), table)
-    return spark.table(table)
-
-
-def run_driver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Versioned driver history across snapshots, stored as a table."""
-    store = Store.fresh(spark).create(spark, ["processed"])
-    table = store.table("processed", "driver_history")
-    write_full_refresh(driver_history(Racing.landed(spark, tables_dir)), table)
-    return spark.table(table)
+    store = (store or Store.fresh(spark)).create(spark, ["processed"])
+    table, history = store.table("processed", "driver_history"), driver_versions(data)
+    if attach_table(spark, table, history.schema):
+        ensure_checkpoint_dir(spark)
+        history = spark.table(table).checkpoint()
+        seen = history.agg(F.max("valid_from")).first()[0]  # a later snapshot that brought nothing new may well be applied again
+        for date in [d for d in data.source.delivery_dates(["drivers"]) if d > (seen or "")]:
+            history = extend_driver_versions(history, data.raw("drivers").where(F.col("file_date") == date)).checkpoint()
+    write_full_refresh(history, table)
+    return spark.table(table).select("driver_id", "valid_from", "valid_to", "is_current", "driver_ref", "number", "code",
+                                     concat_strings("forename", "surname").alias("name"), "dob", "nationality")
 
 
 _BASE = with_ctes(LATEST_DIMENSIONS_SQL, CURRENT_RESULTS_SQL)

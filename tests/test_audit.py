@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from conftest import assert_same_rows, duck
 from paddock.plans import audit
 from paddock.plans.inputs import Racing
+from paddock.sinks.store import Store
+from paddock.sources.schemas import SPECS
 
 CASES = [
     (audit.run_rows_per_race, audit.ROWS_PER_RACE_SQL),
@@ -32,7 +34,6 @@ def test_report_matches_sql(spark, request, folder, job, sql):
 
 
 def test_upsert_delivery_is_idempotent_and_ordered(spark, tiny):
-    from paddock.sinks.store import Store
     data = Racing.landed(spark, tiny)
     raw = data.raw("results")
     store = Store.fresh(spark).create(spark, ["processed"])
@@ -46,19 +47,23 @@ def test_upsert_delivery_is_idempotent_and_ordered(spark, tiny):
     assert_same_rows(spark.table(table), expected)
 
 
-def test_history_extends_by_one_snapshot(spark, odd):
-    data = Racing.landed(spark, odd)
-    drivers = data.raw("drivers")
-    dates = sorted(r.file_date for r in drivers.select("file_date").distinct().collect())
+def test_later_snapshots_and_deliveries_extend_what_is_stored(spark, odd):
+    """The same store is given the deliveries up to June, then all."""
+    store = Store.fresh(spark)
+    early = f"{store.root}/early"
+    for name in ("drivers", "results"):
+        spark.read.parquet(f"{odd}/{name}.parquet").where("file_date <= '2024-06-03'").write.parquet(f"{early}/{name}.parquet")
+    for job, sql in ((audit.run_driver_history, audit.DRIVER_HISTORY_SQL), (audit.run_upsert_results_by_id, audit.UPSERT_RESULTS_BY_ID_SQL)):
+        job(spark, early, store)
+        for _ in range(2):
+            assert_same_rows(job(spark, odd, store), duck(odd, sql))
 
-    class Earlier:
-        def __init__(self, keep):
-            self.keep = keep
 
-        def dataset(self, name):
-            return drivers.where(F.col("file_date").isin(self.keep))
-
-    before = audit.driver_history(Racing(Earlier(dates[:-1])))
-    extended = audit.extend_driver_history(before, drivers.where(F.col("file_date") == dates[-1]))
-    full = audit.driver_history(data)
-    assert_same_rows(extended, full.toPandas())
+def test_surname_change_beside_a_missing_forename(spark):
+    rows = [(1, "r", None, None, (None, surname), None, None, None, date) for surname, date in (("A", "2024-01-01"), ("B", "2024-01-08"))]
+    first, second = (spark.createDataFrame([row], SPECS["drivers"].landed_schema) for row in rows)
+    empty = spark.createDataFrame([], "driver_id long, valid_from string, valid_to string, is_current boolean, driver_ref string, number int, "
+                                      "code string, forename string, surname string, dob date, nationality string")
+    history = audit.extend_driver_versions(audit.extend_driver_versions(empty, first), second)
+    assert sorted((r.surname, r.valid_from, r.valid_to, r.is_current) for r in history.collect()) == [
+        ("A", "2024-01-01", "2024-01-08", False), ("B", "2024-01-08", None, True)]

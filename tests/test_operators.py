@@ -43,6 +43,12 @@ def test_half_up_rounding_and_scores(spark):
                                                                                       25, 0, 0)
 
 
+def test_texts_that_are_no_lap_times(spark):
+    texts = ["1:20.123", "1:20.123\n", "99999999999:20.123", "40000:20.123", "1:60.000", " 1:20.123", None]
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(lap_time_ms("t")).collect()
+    assert [r[0] for r in got] == [80123] + [None] * 6
+
+
 RESULTS = ("resultId BIGINT, raceId BIGINT, driverId BIGINT, constructorId BIGINT, grid INT, position INT, "
            "points FLOAT, fastestLapTime STRING, time STRING, file_date STRING")
 
