@@ -23,6 +23,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,6 @@ from paddock.session import run_id, shared_folder
 BEGIN, END = (xxhash.xxh64_intdigest(mark) for mark in (b"\r", b"\n"))  # white space is never in a word
 DISCOUNT = 0.75
 PAIR_FACTOR = np.uint64(0x9E3779B97F4A7C15)  # an odd number that spreads bits
-TEXTS_AT_ONCE = 2000
 STEP = 2.0 ** -11  # of a stored base-10 logarithm
 SHARD_BYTES = 16 << 20
 
@@ -130,28 +130,42 @@ def summed(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple
     return contexts[first], words[first], np.add.reduceat(counts[order], first)
 
 
+def packed(column: np.ndarray) -> bytes:
+    """A column's steps, compressed: rising numbers have small steps."""
+    return zstandard.compress(np.diff(column, prepend=column.dtype.type(0)).tobytes(), 1)
+
+
+def unpacked(column: bytes, kind: type) -> np.ndarray:
+    return np.cumsum(np.frombuffer(zstandard.decompress(column), kind), dtype=kind)
+
+
 def count_followers(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
-    """Counts of words after each context, packed into one row for each shard and part of a batch; words by the upper half of their hash."""
-    for batch in (batch.slice(k, TEXTS_AT_ONCE) for batch in batches for k in range(0, len(batch), TEXTS_AT_ONCE)):
+    """Counts of words after each context, packed into one row for each shard, batch and context length; words by the upper half of their hash."""
+    for batch in batches:
         texts = [np.array(hashes(t.as_py()), np.uint64) for t in batch["text"]]
+        if not texts:
+            continue
         ends = np.full(len(texts), END, np.uint64)
-        contexts = np.concatenate([single(np.concatenate([*(t[:-1] for t in texts), ends])), *(paired(t[:-2], t[1:-1]) for t in texts)])
-        words = np.concatenate([*(t[1:] for t in texts), ends, *(t[2:] for t in texts)]) >> np.uint64(32)
-        contexts, words, counts = summed(contexts, words.astype(np.uint32), np.ones(len(words), np.int64))
-        shard = shard_of(contexts, shards)
-        cuts = np.searchsorted(shard, np.arange(shards + 1))
-        full = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([k for k, _ in full], pa.int32()), *(
-                pa.array([column[rows].tobytes() for _, rows in full], pa.binary())
-                for column in (contexts, words, counts.astype(np.uint32)))], ["shard", "contexts", "words", "counts"])
+        for contexts, words in (
+                (lambda: single(np.concatenate([*(t[:-1] for t in texts), ends])), lambda: np.concatenate([*(t[1:] for t in texts), ends])),
+                (lambda: np.concatenate([paired(t[:-2], t[1:-1]) for t in texts]), lambda: np.concatenate([t[2:] for t in texts]))):
+            contexts, words = contexts(), (words() >> np.uint64(32)).astype(np.uint32)
+            if not len(words):
+                continue
+            contexts, words, counts = summed(contexts, words, np.ones(len(words), np.uint32))
+            cuts = np.searchsorted(shard_of(contexts, shards), np.arange(shards + 1))
+            full = [(k, slice(a, b)) for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k for k, _ in full], pa.int32()), *(
+                    pa.array([packed(column[rows]) for _, rows in full], pa.binary()) for column in (contexts, words, counts))],
+                ["shard", "contexts", "words", "counts"])
 
 
 def build_shard(pairs: pa.Table, folder: str) -> pa.Table:
     """Write one shard's two levels; (shard, tokens, types) of it, not counting the begin mark."""
     shard = pairs["shard"][0].as_py()
     contexts, words, counts = summed(*(
-        np.frombuffer(b"".join(pairs[name].to_pylist()), kind)
+        np.concatenate([unpacked(part, kind) for part in pairs[name].to_pylist()])
         for name, kind in (("contexts", np.uint64), ("words", np.uint32), ("counts", np.uint32))))
     start = np.flatnonzero(np.concatenate([[True], contexts[1:] != contexts[:-1]]))
     total, children = np.add.reduceat(counts.astype(np.int64), start), np.diff(start, append=len(contexts))
