@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha())  # such as ² and ½
-OTHER_THAN_LETTERS = re.compile(rf"[\W\d_{NUMBER_SIGNS}]+")
+OTHER_THAN_LETTERS = re.compile(r"[\W\d_]+")  # but for number signs such as ² and ½
 SPACE = ord(" ")
 PROFILE_LENGTH = 400
 CHARACTERS_AT_ONCE = 1 << 20
@@ -38,7 +37,7 @@ def sequences(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """
     letters = OTHER_THAN_LETTERS.sub(" ", (text or "").lower()).strip()
     found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-    joined = f" {letters} " if letters else ""
+    joined = f" {letters} " if any(map(str.isalpha, letters)) else ""
     for start in range(0, len(joined), CHARACTERS_AT_ONCE):
         part = joined[start:start + CHARACTERS_AT_ONCE + 2]
         one = np.frombuffer(part.encode("utf-32-le"), np.uint32).astype(np.int64)
