@@ -28,7 +28,7 @@ from paddock.session import ensure_checkpoint_dir, run_id, shared_folder
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 DIRECTORY_BITS = 16  # buckets that a full directory can't split further are still read as a stream
-BUCKET_HASHES = 20_000
+BUCKET_HASHES = 5_000
 SENT_HASHES = 1_000_000
 SPREAD = 16  # rows in which a very frequent text may reach its owner
 
