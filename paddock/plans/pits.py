@@ -32,8 +32,8 @@ def pit_stop_team_ranking(data: Racing) -> DataFrame:
     rows = with_race_year(stops, data.races())
     med = rows.groupBy("race_year", "constructor_id").agg(
         F.count(F.lit(1)).alias("stops"), F.median("milliseconds").cast("double").alias("median_ms"))
-    # A season has as many distinct medians as teams, which grows with the data: spread each season.
-    return rank_within(med, ["race_year"], [("median_ms", "asc")], spread_groups=True).select(
+    # Medians are whole or half milliseconds, so a season has few different ones, however many teams it has.
+    return rank_within(med, ["race_year"], [("median_ms", "asc")]).select(
         "race_year", "constructor_id", "stops", "median_ms", "rank")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from paddock.plans import dominance, marts, standings
+from paddock.plans import audit, dominance, marts, standings
 
 FOLDERS = ["sf001", "odd"]
 
@@ -40,3 +40,16 @@ def test_report_matches_sql(spark, request, folder, job, sql):
     expected = duck(tables, sql)
     assert got.columns == list(expected.columns)
     assert_same_rows(got, expected)
+
+
+@pytest.mark.parametrize("job,keys,ascending", [
+    (audit.run_rows_per_race, ["race_id"], [False]),
+    (dominance.run_dominant_drivers, ["driver_rank"], [True]),
+    (dominance.run_dominant_teams, ["avg_points"], [False]),
+    (dominance.run_dominant_driver_trend, ["race_year", "avg_points"], [True, False]),
+    (dominance.run_dominant_team_trend, ["race_year", "avg_points"], [True, False]),
+])
+def test_report_comes_sorted(spark, sf001, job, keys, ascending):
+    rows = job(spark, sf001).toPandas()[keys]
+    assert len(rows.drop_duplicates()) > 2
+    assert rows.equals(rows.sort_values(keys, ascending=ascending, na_position="last", ignore_index=True))
