@@ -1,8 +1,10 @@
 """Group near-duplicate documents by the Hamming distance of their SimHash fingerprints.
 
 Every pair of fingerprints within the distance is linked.  With ``d`` bits
-allowed to differ, 64 bits cut into ``d + 1`` blocks leave at least one block
-equal, so fingerprints meet in the buckets of their blocks.  Inside a bucket a
+allowed to differ, 64 bits cut into ``d + 2`` blocks leave at least two blocks
+equal, so fingerprints meet in the buckets of their pairs of blocks.  At four
+bits these are 15 buckets for each fingerprint, whatever the size of the table,
+and each holds one in two million of unlike fingerprints.  Inside a bucket a
 binary trie over the fingerprints is joined with itself: pairs of its nodes are
 descended together, the bits in which their paths differ add up, and a pair is
 dropped once they exceed the distance.
@@ -11,6 +13,7 @@ dropped once they exceed the distance.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +30,7 @@ SHINGLES_AT_ONCE = 1 << 16
 NODE_PAIRS_AT_ONCE = 1 << 18
 LEAF_PAIRS = 64
 BUCKET_ROWS = 50_000
+BROADCAST_ROWS = 1_000_000
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -152,14 +156,14 @@ def hamming_links(prints: DataFrame, distance: int, bucket_rows: int = BUCKET_RO
     A bucket that more than ``bucket_rows`` fingerprints share is cut into
     slices, and every two slices become a bucket of their own.
     """
-    cuts = [BITS * k // (distance + 1) for k in range(distance + 2)]
-    blocks = F.array(*[
-        F.shiftrightunsigned(F.shiftleft("print", BITS - high), BITS - high + low) * (distance + 1) + k
-        for k, (low, high) in enumerate(zip(cuts, cuts[1:]))])
+    cuts = [BITS * k // (distance + 2) for k in range(distance + 3)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(cuts, cuts[1:])]
+    kept = np.array([a | b for a, b in combinations(masks, 2)], np.uint64).view(np.int64).tolist()
+    blocks = F.array(*[F.xxhash64(F.col("print").bitwiseAND(F.lit(mask).cast("long")), F.lit(k)) for k, mask in enumerate(kept)])
     spread = prints.select("print", F.explode(blocks).alias("block"))
     full = spread.groupBy("block").count().where(F.col("count") > bucket_rows).select(
-        "block", F.ceil(F.col("count") / bucket_rows).cast("int").alias("slices"))
-    if distance >= 3:  # a block has at most 16 bits, so at most 65,536 x (distance + 1) small rows
+        "block", F.ceil(F.col("count") / bucket_rows).cast("int").alias("slices")).checkpoint()
+    if full.count() <= BROADCAST_ROWS:
         full = F.broadcast(full)
     slices = F.coalesce("slices", F.lit(1))
     own = F.pmod(F.xxhash64("print"), slices).cast("int")
