@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paddock.plans import ingest
 from paddock.sinks.store import Store
-from paddock.sinks.tables import create_table_as_select, temp_view, write_full_refresh
+from paddock.sinks.tables import create_table_as_select, loaded_table, temp_view, write_full_refresh
 from paddock.sources import raw
 from paddock.sources.raw import FolderSource, LandedSource
 from paddock.sources.schemas import SPECS
@@ -176,3 +176,14 @@ def test_strict_load_of_malformed_delivery_writes_nothing(spark, tiny):
     assert not spark.catalog.tableExists(store.table("processed", "circuits"))
     loaded = ingest.ingest_batch(source, store, date)
     assert {r.table_name for r in loaded.collect()} == set(SPECS)
+
+
+def test_many_folders_are_listed_in_few_tasks(spark):
+    table = Store.fresh(spark).create(spark, ["processed"]).table("processed", "many")
+    spark.range(100).selectExpr("id AS v", "id AS race_id").coalesce(1).write.partitionBy("race_id").saveAsTable(table)
+    context = spark.sparkContext
+    context.setJobGroup(table, "listing")
+    assert loaded_table(spark, table).count() == 100
+    jobs = context.statusTracker().getJobIdsForGroup(table)
+    stages = [s for j in jobs for s in context.statusTracker().getJobInfo(j).stageIds]
+    assert stages and max(context.statusTracker().getStageInfo(s).numTasks for s in stages) < 100
