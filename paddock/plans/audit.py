@@ -92,19 +92,30 @@ def late_lap_rows(data: Racing) -> DataFrame:
         F.col("_first._rows").alias("first_rows"))
 
 
+# A task that tells laps apart holds about so many at once, however many there are in all.
+LAPS_PER_TASK = 1_000_000
+
+
+def _lap_tasks(laps: DataFrame) -> int:
+    return max(laps.sparkSession.sparkContext.defaultParallelism, laps.count() // LAPS_PER_TASK + 1)
+
+
 def race_feed_mismatches(data: Racing) -> DataFrame:
     """Cars on which results, qualifying, lap times and pit stops disagree, one row a problem.
 
     Each feed is summed up per car first; the sums are then grouped once by car.
+    The number of tasks follows that of the laps, so that a task's memory doesn't.
     """
     ids = ["raceId", "driverId"]
+    laps = data.raw("lap_times").select(*ids, "lap").where("raceId IS NOT NULL AND driverId IS NOT NULL")
+    tasks = _lap_tasks(laps)
     feeds = [
         data.clean_results().groupBy(*ids).agg(F.max("laps").alias("reported_laps"), F.lit(True).alias("finished")),
         data.raw("qualifying").select(*ids, F.lit(True).alias("qualified")).distinct(),
-        data.raw("lap_times").select(*ids, "lap").distinct().groupBy(*ids).agg(F.count("lap").alias("timed_laps"), F.lit(True).alias("timed")),
+        laps.repartition(tasks, *ids).distinct().groupBy(*ids).agg(F.count("lap").alias("timed_laps"), F.lit(True).alias("timed")),
         data.clean_stops(["lap"]).groupBy(*ids).agg(F.max("lap").alias("last_stop"))]
     known = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), feeds).where("raceId IS NOT NULL AND driverId IS NOT NULL")
-    cars = known.groupBy(*ids).agg(*[F.max(c).alias(c) for c in known.columns if c not in ids])
+    cars = known.repartition(tasks, "raceId").groupBy(*ids).agg(*[F.max(c).alias(c) for c in known.columns if c not in ids])
     in_race = lambda feed: F.max(feed).over(Window.partitionBy("raceId")).isNotNull()
     timed_laps = F.coalesce("timed_laps", F.lit(0).cast("long"))
     problems = {"no result": F.col("finished").isNull() & in_race("finished"),

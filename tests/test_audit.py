@@ -67,3 +67,17 @@ def test_surname_change_beside_a_missing_forename(spark):
     history = audit.extend_driver_versions(audit.extend_driver_versions(empty, first), second)
     assert sorted((r.surname, r.valid_from, r.valid_to, r.is_current) for r in history.collect()) == [
         ("A", "2024-01-01", "2024-01-08", False), ("B", "2024-01-08", None, True)]
+
+
+def test_feed_check_takes_more_tasks_for_more_laps(spark, monkeypatch):
+    laps = spark.range(1000).selectExpr("id % 50 AS raceId", "id % 7 AS driverId", "CAST(id AS INT) AS lap", "'2021-03-21' AS file_date")
+    empty = {n: spark.createDataFrame([], f"{audit.SPECS[n].ddl}, file_date STRING") for n in ("results", "qualifying", "pit_stops")}
+
+    class Source:
+        def dataset(self, name):
+            return laps if name == "lap_times" else empty[name]
+
+    monkeypatch.setattr(audit, "LAPS_PER_TASK", 10)
+    report = audit.race_feed_mismatches(Racing(Source()))
+    assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().toString() and audit._lap_tasks(laps) == 101
+    assert {r.problem for r in report.collect()} == set()
