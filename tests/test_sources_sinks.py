@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from paddock.plans import ingest
 from paddock.sinks.store import Store
-from paddock.sinks.tables import create_table_as_select, loaded_table, temp_view, write_full_refresh
+from paddock.sinks.tables import (
+    create_table_as_select, loaded_table, session_conf, temp_view, write_full_refresh, write_parquet_path)
 from paddock.sources import raw
 from paddock.sources.raw import FolderSource, LandedSource
 from paddock.sources.schemas import SPECS
@@ -187,3 +188,14 @@ def test_many_folders_are_listed_in_few_tasks(spark):
     jobs = context.statusTracker().getJobIdsForGroup(table)
     stages = [s for j in jobs for s in context.statusTracker().getJobInfo(j).stageIds]
     assert stages and max(context.statusTracker().getStageInfo(s).numTasks for s in stages) < 100
+
+
+def test_each_race_is_written_as_one_file(spark):
+    path = _scratch() + "/by_race"
+    rows = spark.range(0, 40_000, 1, 4).selectExpr("id % 40 AS race_id", "id", "uuid() AS note")
+    with session_conf(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "200k"), \
+            session_conf(spark, "spark.sql.shuffle.partitions", "2"):
+        write_parquet_path(rows, path, "race_id")
+    files = [sorted(os.listdir(f"{path}/race_id={n}")) for n in range(40)]
+    assert {len(names) for names in files} == {1}
+    assert spark.read.parquet(path).count() == 40_000
