@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import datetime
 import json
 import os
 import tempfile
@@ -11,9 +12,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans import ingest
+from paddock.sinks.first_write import free_place, mounted_path
 from paddock.sinks.store import Store
 from paddock.sinks.tables import (
-    create_table_as_select, loaded_table, session_conf, temp_view, write_full_refresh, write_parquet_path)
+    create_table_as_select, default_location, loaded_table, overwrite_partitions, session_conf, temp_view, write_full_refresh,
+    write_parquet_path)
 from paddock.sources import raw
 from paddock.sources.raw import FolderSource, LandedSource
 from paddock.sources.schemas import SPECS
@@ -199,3 +202,26 @@ def test_each_race_is_written_as_one_file(spark):
     files = [sorted(os.listdir(f"{path}/race_id={n}")) for n in range(40)]
     assert {len(names) for names in files} == {1}
     assert spark.read.parquet(path).count() == 40_000
+
+
+def test_first_write_holds_every_row_and_later_ones_replace_races(spark):
+    table = Store.fresh(spark).create(spark, ["processed"]).table("processed", "by_race")
+    columns = "race_id BIGINT, id INT, note STRING, at TIMESTAMP, points FLOAT"
+    at = datetime.datetime(2024, 3, 4, 5, 6, 7, 890)
+    rows = [(r, i, None if i % 3 else "é", at if i % 2 else None, 0.5 * i) for i, r in enumerate([1, 2, None, -3, None, 2] * 5)]
+    first = spark.createDataFrame(rows + rows[:2], columns)
+    assert free_place(first, default_location(spark, table), "race_id")
+    with session_conf(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"):
+        overwrite_partitions(first, table, "race_id")
+    assert free_place(first, default_location(spark, table), "race_id") is None
+    stored = spark.table(table)
+    assert spark.catalog.getTable(table).tableType == "MANAGED" and stored.columns[-1] == "race_id"
+    assert [f.dataType for f in stored.select(*first.columns).schema] == [f.dataType for f in first.schema]
+    assert sorted(map(repr, stored.select(*first.columns).collect())) == sorted(map(repr, first.collect()))
+    overwrite_partitions(spark.createDataFrame([(None, 100, "new", at, None), (7, 101, "new", None, None)], columns), table, "race_id")
+    kept = [r[1] for r in rows + rows[:2] if r[0] is not None]
+    assert sorted(r.id for r in spark.table(table).collect()) == sorted(kept + [100, 101])
+
+
+def test_first_write_is_for_mounted_disks_only(spark):
+    assert [mounted_path(spark, p) for p in ("file:/a/b", "file:///a/b", "/a/b", "hdfs://host/a", "s3a://a/b")] == ["/a/b"] * 3 + [None] * 2
