@@ -34,29 +34,45 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, BYTE = 1, 2, 6
 UNKNOWN_PENALTY = 10
 REMEMBERED_WORDS = 400_000
+TEXTS_AT_ONCE = 500  # whose ids a task holds beside each other
 
 
-class Codec:
-    """Encoder and decoder of one model; remembers the ids of words seen, up to a fixed number."""
+def read_pieces(model: bytes):
+    """The model's pieces and settings."""
+    from sentencepiece import sentencepiece_model_pb2
 
-    def __init__(self, model: bytes):
-        from sentencepiece import sentencepiece_model_pb2
+    return sentencepiece_model_pb2.ModelProto.FromString(model)
+
+
+class Decoder:
+    """Decoder of one model; much smaller than an encoder."""
 
-        proto = sentencepiece_model_pb2.ModelProto.FromString(model)
+    def __init__(self, proto):
         rules, kinds = proto.normalizer_spec, {p.type for p in proto.pieces}
         if (rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.add_dummy_prefix
                 or not rules.escape_whitespaces or proto.trainer_spec.model_type not in (UNIGRAM, BPE)
                 or not kinds <= {NORMAL, UNKNOWN, 3, BYTE}):
             raise ValueError("only unigram and BPE models that keep text as it is, without user-defined pieces, are supported")
-        self.merges = proto.trainer_spec.model_type == BPE
-        self.scores = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
-        self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
         self.byte_ids = [i for i, p in enumerate(proto.pieces) if p.type == BYTE]
         self.unknown = next(i for i, p in enumerate(proto.pieces) if p.type == UNKNOWN)
         self.as_bytes = [p.piece.replace(SPACE, " ").encode() if p.type == NORMAL else b"" for p in proto.pieces]
         self.as_bytes[self.unknown] = proto.trainer_spec.unk_surface.encode()
         for i in self.byte_ids:
             self.as_bytes[i] = bytes([int(proto.pieces[i].piece[1:-1], 16)])
+
+    def decode(self, ids: list[int] | None) -> str:
+        return b"".join(map(self.as_bytes.__getitem__, ids or ())).decode(errors="replace")[1:]
+
+
+class Codec(Decoder):
+    """Encoder and decoder of one model; remembers the ids of words seen, up to a fixed number."""
+
+    def __init__(self, model: bytes):
+        proto = read_pieces(model)
+        super().__init__(proto)
+        self.merges = proto.trainer_spec.model_type == BPE
+        self.scores = {p.piece: p.score for p in proto.pieces if p.type == NORMAL}
+        self.ids = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == NORMAL}
         # Characters that occur within pieces only get an entry of their own, so that a path through them exists.
         single = dict.fromkeys({c for p in self.scores for c in p} - self.scores.keys(), min(self.scores.values()) - UNKNOWN_PENALTY)
         self.automaton = ahocorasick.Automaton()
@@ -169,15 +185,24 @@ class Codec:
             self.neighbours = {}
         return b"".join(done)
 
-    def decode(self, ids: list[int] | None) -> str:
-        return b"".join(map(self.as_bytes.__getitem__, ids or ())).decode(errors="replace")[1:]
-
 
 @lru_cache(maxsize=1)
 def codec_for(model: bytes) -> Codec:
     return Codec(model)
 
 
+@lru_cache(maxsize=1)
+def decoder_for(model: bytes) -> Decoder:
+    return Decoder(read_pieces(model))
+
+
+def small_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The same rows, few at a time: Spark's batches count rows, however long their texts are."""
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
 def read_model(model_file: str) -> bytes:
     with open(model_file, "rb") as f:
         return f.read()
@@ -190,7 +215,7 @@ def encode(text: Column, model_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = codec_for(model)
-        for texts in batches:
+        for texts in small_batches(batches):
             found = [codec.encode(t.as_py()) for t in texts]
             ends = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int32)))
@@ -204,10 +229,10 @@ def decode(ids: Column, model_file: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = codec_for(model)
-        for lists in batches:
+        decoder = decoder_for(model)
+        for lists in small_batches(batches):
             ends, values = lists.offsets.tolist(), lists.values.to_numpy()
-            yield pa.array([codec.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
+            yield pa.array([decoder.decode(values[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.string())
 
     return texts(ids)
 

@@ -1,11 +1,13 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2
 
-from paddock.llm.sentencepiece_codec import Codec, encode_documents, read_model, round_trip, run_round_trip
+from paddock.llm.sentencepiece_codec import (
+    TEXTS_AT_ONCE, Codec, encode_documents, read_model, round_trip, run_round_trip, small_batches)
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 PARTS = ["a", "the", "ing", " ", " ", "  ", "   ", "\n", "\t", "é", "日本", "梦", "🙂", "\x00", "!!", "$$$", "ly", "Straße", "12", "́"]
@@ -73,6 +75,16 @@ def test_odd_rows(spark):
     assert round_trip(docs.limit(0), FILE).count() == 0
 
 
+def test_few_texts_are_held_at_once(spark):
+    texts = pa.array([f"text {i}" for i in range(2 * TEXTS_AT_ONCE + 7)])
+    parts = list(small_batches(iter([texts, texts[:0]])))
+    assert max(map(len, parts)) <= TEXTS_AT_ONCE and pa.concat_arrays(parts) == texts
+    docs = spark.createDataFrame(list(enumerate(texts.to_pylist())), "doc_id long, text string").coalesce(1)
+    library = sentencepiece.SentencePieceProcessor(model_file=FILE)
+    out = round_trip(docs, FILE).collect()
+    assert len(out) == len(texts) and all(r.restored and r.token_ids == library.encode(f"text {r.doc_id}") for r in out)
+
+
 def test_whole_table(spark, tiny):
     library = sentencepiece.SentencePieceProcessor(model_file=FILE)
     texts = dict(map(tuple, spark.read.parquet(f"{tiny}/documents.parquet").select("doc_id", "text").collect()))
