@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.plans import ingest
-from paddock.sinks.first_write import free_place, mounted_path
+from paddock.sinks.first_write import free_place, mounted_path, own_ending, put
 from paddock.sinks.store import Store
 from paddock.sinks.tables import (
     create_table_as_select, default_location, loaded_table, overwrite_partitions, session_conf, temp_view, write_full_refresh,
@@ -223,5 +223,28 @@ def test_first_write_holds_every_row_and_later_ones_replace_races(spark):
     assert sorted(r.id for r in spark.table(table).collect()) == sorted(kept + [100, 101])
 
 
+def test_later_deliveries_write_all_races_at_once_but_those_of_other_applications(spark):
+    store = Store.fresh(spark).create(spark, ["processed"])
+    table, folder = store.table("processed", "later"), store.table_path("processed", "later")
+    write = lambda rows: overwrite_partitions(spark.createDataFrame(rows, "id INT, race_id BIGINT"), table, "race_id")
+    files = lambda race: [name for name in os.listdir(f"{folder}/race_id={race}") if name.endswith(own_ending(spark))]
+    write([(1, 1), (2, 2), (3, 3), (4, None)])
+    loaded_table(spark, table)
+    os.rename(f"{folder}/race_id=3/{files(3)[0]}", f"{folder}/race_id=3/part-of-another.parquet")
+    write([(12, 2), (13, 3), (13, 3), (14, None), (15, 5)])
+    assert [len(files(race)) for race in (1, 2, 3, 5, "__HIVE_DEFAULT_PARTITION__")] == [1, 1, 0, 1, 1]
+    assert _rows(spark.table(table)) == _rows(spark.createDataFrame([(1, 1), (12, 2), (13, 3), (13, 3), (14, None), (15, 5)], "id INT, race_id BIGINT"))
+    assert [name for name in os.listdir(os.path.dirname(folder)) if "later" in name] == ["later"]
+    write([(16, 5)])
+    assert {r.id for r in spark.table(table).where("race_id = 5").collect()} == {16}
+
+
+def test_folder_stays_if_its_successor_cannot_take_its_place(tmp_path):
+    (tmp_path / "old").mkdir()
+    with pytest.raises(FileNotFoundError):
+        put(str(tmp_path / "missing"), str(tmp_path / "old"), str(tmp_path / "aside"))
+    assert os.listdir(tmp_path) == ["old"]
+
+
 def test_first_write_is_for_mounted_disks_only(spark):
     assert [mounted_path(spark, p) for p in ("file:/a/b", "file:///a/b", "/a/b", "hdfs://host/a", "s3a://a/b")] == ["/a/b"] * 3 + [None] * 2
